@@ -175,16 +175,27 @@ def load_openaq(existing: DataFrame | None, batch: DataFrame, as_of: str) -> Dat
     return insert_if_absent(existing, conformed, OPENAQ_KEY)
 
 
-def conform_forecasts(batch: DataFrame, as_of: str, order_cols: list[Column] | None = None) -> DataFrame:
-    """Forecast rows in the stored schema plus an ``_ord`` ordering column.
+def _forecast_order(batch: int, seq: Column, key: Column, pos: Column) -> Column:
+    return F.struct(
+        F.lit(batch).alias("batch"),
+        seq.cast("bigint").alias("seq"),
+        key.cast("string").alias("key"),
+        pos.cast("int").alias("pos"),
+    )
+
+
+def conform_forecasts(batch: DataFrame, as_of: str, id_col: Column | None = None,
+                      order: tuple[Column, Column, Column] | None = None) -> DataFrame:
+    """Forecast rows in the stored schema plus an ``_ord`` arrival-order
+    column (batch rows by arrival_seq unless ``order`` refines it).
     Invalid day text rejects the row."""
-    order_cols = order_cols or [F.col("arrival_seq").cast("bigint"), F.lit(0).cast("bigint")]
+    seq, key, pos = order or (F.col("arrival_seq"), F.lit(""), F.lit(0))
     d = numeric.to_decimal
     return (
         batch.withColumn("_day", text.parse_day(F.col("forecast_day")))
         .filter(F.col("_day").isNotNull())
         .select(
-            F.col("arrival_seq").alias("id"),
+            (id_col if id_col is not None else F.col("arrival_seq")).cast("bigint").alias("id"),
             "city",
             F.col("_day").alias("forecast_day"),
             "pollutant",
@@ -194,7 +205,7 @@ def conform_forecasts(batch: DataFrame, as_of: str, order_cols: list[Column] | N
             d(F.col("latitude"), "decimal(9,6)").alias("latitude"),
             d(F.col("longitude"), "decimal(9,6)").alias("longitude"),
             _as_of(as_of).alias("fetched_at"),
-            F.struct(F.lit(1).alias("batch"), order_cols[0].alias("seq"), order_cols[1].alias("sub")).alias("_ord"),
+            _forecast_order(1, seq, key, pos).alias("_ord"),
         )
     )
 
@@ -207,7 +218,7 @@ def upsert_forecasts(existing: DataFrame | None, conformed: DataFrame) -> DataFr
     if existing is not None:
         old = existing.select(
             *WAQI_FORECASTS.fieldNames(),
-            F.struct(F.lit(0).alias("batch"), F.lit(0).cast("bigint").alias("seq"), F.lit(0).cast("bigint").alias("sub")).alias("_ord"),
+            _forecast_order(0, F.lit(0), F.lit(""), F.lit(0)).alias("_ord"),
         )
         rows = old.unionByName(conformed)
     merged = rows.groupBy(*FORECAST_KEY).agg(
@@ -239,3 +250,32 @@ def rows_attempted(batch: DataFrame, source: str, by_city: bool = False) -> Data
     if by_city:
         return kept.groupBy("city").agg(F.count(F.lit(1)).alias("rows_attempted"))
     return kept.agg(F.count(F.lit(1)).alias("rows_attempted"))
+
+
+def load_waqi_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
+    """Readings built from feed payloads (instants already parsed) into the
+    stored table: keys checked, AQI text conformed, earliest arrival wins."""
+    keyed = candidates.filter(~text.is_falsy(F.col("station_id"), True) & F.col("reading_time").isNotNull())
+    conformed = conform_waqi(classify_waqi(keyed, time_is_text=False), as_of)
+    return insert_if_absent(existing, conformed, WAQI_KEY)
+
+
+def load_openaq_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
+    """Second-provider readings built from payloads into the stored table."""
+    keyed = candidates.filter(~text.is_falsy(F.col("location_id"), True) & F.col("reading_time").isNotNull())
+    return insert_if_absent(existing, conform_openaq(keyed, as_of, time_is_text=False), OPENAQ_KEY)
+
+
+# Position of a row within its payload fits in this many slots of the id.
+PAYLOAD_ROW_SLOTS = 1_000_000
+
+
+def load_forecast_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
+    """Forecast rows unnested from city feeds, upserted in arrival order
+    (payload, then pollutant, then list position).  A new key's id packs its
+    first row's payload arrival_seq and that row's ordinal in the payload."""
+    kept = candidates.filter(~missing_required_key("forecast"))
+    ordinal = F.row_number().over(Window.partitionBy("arrival_seq").orderBy("pollutant", "pos"))
+    with_id = kept.withColumn("_id", F.col("arrival_seq") * F.lit(PAYLOAD_ROW_SLOTS) + ordinal)
+    conformed = conform_forecasts(with_id, as_of, F.col("_id"), (F.col("arrival_seq"), F.col("pollutant"), F.col("pos")))
+    return upsert_forecasts(existing, conformed)

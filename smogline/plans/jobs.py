@@ -8,10 +8,13 @@ empty tables would store, at load instant ``as_of``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogline import DEFAULT_AS_OF
-from smogline.operators import loading, models, staging
+from smogline.functions import aqi as aqi_rules
+from smogline.operators import ingest, loading, models, quality, serving, staging
 from smogline.session import prepare_session
+from smogline.sources import payloads, tables
 from smogline.sources.tables import read_landed
 
 
@@ -122,3 +125,208 @@ def pm25_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_dominant_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.dominant_pollutants(load_openaq(spark, tables_dir))
+
+
+def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.latest_per_key(load_waqi(spark, tables_dir))
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.row_counts(load_waqi(spark, tables_dir))
+
+
+def scan_raw(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """(table, id) of every row of the three raw tables."""
+    return tables.scan_raw({
+        "waqi_readings": load_waqi(spark, tables_dir, as_of),
+        "openaq_readings": load_openaq(spark, tables_dir, as_of),
+        "waqi_forecasts": upsert_forecasts(spark, tables_dir, as_of),
+    })
+
+
+# Loading steps ------------------------------------------------------------
+
+def filter_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = loading.required_key_report({
+        "waqi": _landed(spark, tables_dir, "waqi_batches"),
+        "openaq": _landed(spark, tables_dir, "openaq_batches"),
+        "forecast": _landed(spark, tables_dir, "forecast_batches"),
+    })
+    return kept
+
+
+def conform_raw(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    batch = loading.keep_required(_landed(spark, tables_dir, "waqi_batches"), "waqi")
+    return loading.conform_waqi(loading.classify_waqi(batch), as_of)
+
+
+def conform_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.waqi_rejects(loading.classify_waqi(_landed(spark, tables_dir, "waqi_batches")))
+
+
+def pm25_to_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = _landed(spark, tables_dir, "openaq_batches")
+    return batch.select("arrival_seq", "pm25").dropDuplicates(["arrival_seq"]).select(
+        "arrival_seq", "pm25", aqi_rules.pm25_to_aqi(F.col("pm25")).alias("aqi")
+    )
+
+
+# Serving ------------------------------------------------------------------
+
+def latest_city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.latest_city_snapshot(health_risk(spark, tables_dir))
+
+
+def city_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    return serving.city_history(health_risk(spark, tables_dir), as_of, city)
+
+
+def city_forecast(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    return serving.city_forecast(upsert_forecasts(spark, tables_dir, as_of), as_of, city)
+
+
+def recent_anomalies(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return serving.recent_anomalies(anomaly_events(spark, tables_dir), as_of)
+
+
+def latest_city_anomaly(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    return serving.latest_city_anomaly(anomaly_events(spark, tables_dir), as_of, city)
+
+
+def recent_weather(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    return serving.recent_weather(load_waqi(spark, tables_dir, as_of), as_of, city)
+
+
+def city_stations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    return serving.city_stations(load_waqi(spark, tables_dir, as_of), as_of, city)
+
+
+def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.leaderboard(health_risk(spark, tables_dir))
+
+
+def city_feed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    return serving.city_feed(
+        health_risk(spark, tables_dir), load_waqi(spark, tables_dir, as_of),
+        upsert_forecasts(spark, tables_dir, as_of), as_of, city,
+    )
+
+
+# Quality ------------------------------------------------------------------
+
+def validate_waqi(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.validate_waqi(load_waqi(spark, tables_dir, as_of), as_of)
+
+
+def validate_openaq(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.validate_openaq(load_openaq(spark, tables_dir, as_of), as_of)
+
+
+def _relations(spark: SparkSession, tables_dir: str, as_of: str) -> dict[str, DataFrame]:
+    raw_waqi = load_waqi(spark, tables_dir, as_of)
+    raw_openaq = load_openaq(spark, tables_dir, as_of)
+    daily = models.city_daily(staging.union_readings(staging.stage_waqi(raw_waqi), staging.stage_openaq(raw_openaq)))
+    return {
+        "waqi_readings": raw_waqi,
+        "openaq_readings": raw_openaq,
+        "stg_waqi__readings": staging.stage_waqi(raw_waqi),
+        "fct_aqi_health_risk": models.health_risk(daily),
+        "fct_anomaly_events": models.anomaly_events(daily),
+    }
+
+
+def check_not_null(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_not_null(_relations(spark, tables_dir, as_of))
+
+
+def check_unique(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_unique(_relations(spark, tables_dir, as_of))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_accepted_values(_relations(spark, tables_dir, as_of))
+
+
+# Payloads -----------------------------------------------------------------
+
+def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landed(spark, tables_dir, "payloads")
+
+
+def filter_ok_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.filter_ok_payloads(_payloads(spark, tables_dir))
+
+
+def payload_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.payload_failures(_payloads(spark, tables_dir))
+
+
+def flatten_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.flatten_stations(_payloads(spark, tables_dir), _landed(spark, tables_dir, "city_bounds"))
+
+
+def filter_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.filter_active_stations(flatten_stations(spark, tables_dir))
+
+
+def stations_in_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.stations_in_bounds(
+        payloads.listed_stations(_payloads(spark, tables_dir)), _landed(spark, tables_dir, "city_bounds")
+    )
+
+
+def flatten_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.flatten_feed(_payloads(spark, tables_dir))
+
+
+def flatten_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.flatten_forecast(_payloads(spark, tables_dir))
+
+
+def flatten_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.flatten_locations(_payloads(spark, tables_dir))
+
+
+def flatten_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.flatten_measurements(_payloads(spark, tables_dir))
+
+
+def pivot_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.pivot_measurements(flatten_measurements(spark, tables_dir)).drop("poll_id")
+
+
+def filter_useful_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pivoted = ingest.pivot_measurements(flatten_measurements(spark, tables_dir))
+    return ingest.filter_useful_locations(pivoted).drop("poll_id")
+
+
+def station_feed_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.station_feed_join(filter_active_stations(spark, tables_dir), flatten_feed(spark, tables_dir))
+
+
+def city_feed_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.city_feed_fallback(filter_active_stations(spark, tables_dir), flatten_feed(spark, tables_dir))
+
+
+def openaq_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _payloads(spark, tables_dir)
+    useful = ingest.filter_useful_locations(ingest.pivot_measurements(payloads.flatten_measurements(p)))
+    return ingest.openaq_snapshot(payloads.flatten_locations(p), useful)
+
+
+def ingest_waqi_payloads(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Captured first-provider payloads to the stored readings table."""
+    p = _payloads(spark, tables_dir)
+    active = payloads.filter_active_stations(payloads.flatten_stations(p, _landed(spark, tables_dir, "city_bounds")))
+    candidates = ingest.waqi_candidates(active, payloads.flatten_feed(p))
+    return loading.load_waqi_candidates(None, candidates, as_of)
+
+
+def ingest_openaq_payloads(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Captured second-provider payloads to the stored readings table."""
+    return loading.load_openaq_candidates(None, openaq_snapshot(spark, tables_dir), as_of)
+
+
+def ingest_forecast_payloads(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Captured city feeds to the stored forecast table."""
+    return loading.load_forecast_candidates(None, flatten_forecast(spark, tables_dir), as_of)
