@@ -4,11 +4,36 @@ Nothing in the library infers a schema: every read and every JSON parse
 declares its types here.
 """
 
+import re
+
 from pyspark.sql import types as T
 
+_SIMPLE = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE[name]
+
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _struct(columns: str) -> T.StructType:
+    """A flat schema from "name type, name type, ..." (no SparkContext needed)."""
+    fields = []
+    protected = re.sub(r"decimal\((\d+),(\d+)\)", r"decimal(\1;\2)", columns)
+    for item in protected.split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name, _type(dtype.replace(";", ","))))
+    return T.StructType(fields)
 
 
 # Landed batch tables, as the polling clients flattened them.
@@ -70,21 +95,21 @@ RAW_SCHEMAS = {
 # Provider payload bodies.  Fields typed string also accept numbers and
 # objects: Spark keeps their JSON text, which is how `aqi` (number or "-")
 # and `datetime` (object or bare string) are read.
-BOUNDS_BODY = _struct(
+BOUNDS_BODY = (
     "status string, data array<struct<uid:int, aqi:string, lat:double, lon:double, "
     "station:struct<name:string, time:string>>>"
 )
-FEED_BODY = _struct(
+FEED_BODY = (
     "status string, data struct<idx:int, aqi:string, dominentpol:string, "
     "city:struct<name:string, geo:array<double>>, time:struct<iso:string>, "
     "iaqi:map<string,struct<v:double>>, "
     "forecast:struct<daily:map<string,array<struct<day:string, avg:double, min:double, max:double>>>>>"
 )
-LOCATIONS_BODY = _struct(
+LOCATIONS_BODY = (
     "results array<struct<id:int, name:string, "
     "coordinates:struct<latitude:double, longitude:double>>>"
 )
-LATEST_BODY = _struct(
+LATEST_BODY = (
     "results array<struct<parameter:struct<name:string>, value:double, datetime:string>>"
 )
 
