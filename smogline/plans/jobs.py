@@ -330,3 +330,46 @@ def ingest_openaq_payloads(spark: SparkSession, tables_dir: str, as_of: str = DE
 def ingest_forecast_payloads(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Captured city feeds to the stored forecast table."""
     return loading.load_forecast_candidates(None, flatten_forecast(spark, tables_dir), as_of)
+
+
+# Runs that write ----------------------------------------------------------
+
+def _warehouse(spark: SparkSession, warehouse_dir: str | None, name: str):
+    from smogline.plans.warehouse import Warehouse
+    from smogline.session import shared_workspace
+
+    prepare_session(spark)
+    return Warehouse(spark, warehouse_dir or shared_workspace(spark, name))
+
+
+def materialize_layers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """Load the landed batches, then publish staging views and rebuild the
+    daily table and marts; returns each relation's row count."""
+    from smogline.plans import warehouse as w
+
+    wh = _warehouse(spark, warehouse_dir, "materialize")
+    w.load_waqi_batch(wh, _landed(spark, tables_dir, "waqi_batches"), as_of)
+    w.load_openaq_batch(wh, _landed(spark, tables_dir, "openaq_batches"), as_of)
+    return w.materialize_layers(wh)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """One run from landed batches to published marts and their checks."""
+    from smogline.plans import warehouse as w
+
+    wh = _warehouse(spark, warehouse_dir, "refresh")
+    return w.end_to_end_refresh(
+        wh, _landed(spark, tables_dir, "waqi_batches"), _landed(spark, tables_dir, "openaq_batches"),
+        _landed(spark, tables_dir, "forecast_batches"), as_of,
+    )
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """The scheduled second-provider run; rows attempted per city."""
+    from smogline.plans import warehouse as w
+
+    wh = _warehouse(spark, warehouse_dir, "scheduled")
+    return w.scheduled_refresh(wh, _landed(spark, tables_dir, "openaq_batches"), as_of)

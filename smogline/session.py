@@ -25,3 +25,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
     return None
+
+
+def shared_workspace(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables, under the cluster's shared
+    checkpoint folder.  A local session without one gets a temporary folder
+    as its checkpoint folder; a cluster session without one is an error,
+    because executors cannot share a machine-local folder."""
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smogline-"))
+        base = spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
