@@ -18,7 +18,7 @@ import logging
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.operators import loading, models, quality, staging
@@ -92,18 +92,22 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path("quarantine", name))
 
     # replaced tables ---------------------------------------------------------
-    def replace(self, area: str, name: str, df: DataFrame) -> None:
-        """Overwrite a table, even one the plan of ``df`` reads: the result
-        is checkpointed first so the overwrite never reads what it deletes."""
-        self._require_checkpoint_dir()
-        df.checkpoint(eager=True).write.mode("overwrite").parquet(self.path(area, name))
+    def replace(self, area: str, name: str, df: DataFrame, reads_itself: bool = True) -> None:
+        """Overwrite a table.  When the plan of ``df`` reads the table it
+        replaces, the result is checkpointed first so the overwrite never
+        reads what it deletes; a full rebuild from other tables is written
+        directly."""
+        if reads_itself:
+            self._require_checkpoint_dir()
+            df = df.checkpoint(eager=True)
+        df.write.mode("overwrite").parquet(self.path(area, name))
 
     def table(self, name: str) -> DataFrame | None:
         path = self.path(LAYER_DIRS[name], name)
         return self.spark.read.parquet(path) if self._exists(path) else None
 
-    def publish(self, name: str, df: DataFrame) -> None:
-        self.replace(LAYER_DIRS[name], name, df)
+    def publish(self, name: str, df: DataFrame, reads_itself: bool = False) -> None:
+        self.replace(LAYER_DIRS[name], name, df, reads_itself)
 
     def analyze(self, name: str) -> None:
         """Register a published table in the session catalog (an external
@@ -111,7 +115,7 @@ class Warehouse:
         refresh the row count and column statistics the optimizer uses."""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, path=self.path(LAYER_DIRS[name], name), source="parquet")
-        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS city, reading_date")
 
 
 # Loads ---------------------------------------------------------------------
@@ -121,9 +125,10 @@ def load_waqi_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
     rows attempted (rows passing the key check, replays included)."""
     classified = loading.classify_waqi(batch)
     wh.quarantine("waqi_rejects", loading.waqi_rejects(classified))
-    attempted = loading.keep_required(batch, "waqi").count()
-    wh.append_new("waqi_readings", loading.conform_waqi(classified, as_of))
-    return attempted
+    seen = Observation("waqi_attempted")
+    observed = classified.observe(seen, F.count_if(F.col("reason").isNull() | (F.col("reason") != "missing_key")).alias("n"))
+    wh.append_new("waqi_readings", loading.conform_waqi(observed, as_of))
+    return int(seen.get["n"])
 
 
 def load_openaq_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
@@ -152,7 +157,7 @@ def refresh_cities(wh: Warehouse, touched: DataFrame) -> None:
     for name, fresh in ((DAILY, daily), (HEALTH, models.health_risk(daily)), (ANOMALIES, models.anomaly_events(daily))):
         old = wh.table(name)
         kept = old.join(touched, "city", "left_anti") if old is not None else None
-        wh.publish(name, fresh if kept is None else kept.unionByName(fresh))
+        wh.publish(name, fresh if kept is None else kept.unionByName(fresh), reads_itself=kept is not None)
 
 
 def staged_views(wh: Warehouse) -> dict[str, DataFrame]:
@@ -201,6 +206,14 @@ def column_checks(wh: Warehouse) -> DataFrame:
     )
 
 
+def _settle(checks: DataFrame) -> DataFrame:
+    """Check results are a fixed, small number of rows (one per declared
+    check), so they are evaluated once and kept on the driver; warnings and
+    the returned table then share one evaluation."""
+    rows = checks.collect()
+    return checks.sparkSession.createDataFrame(rows, checks.schema)
+
+
 def _warn_failures(checks: DataFrame) -> list:
     failed = checks.filter(~F.col("passed")).collect()
     for row in failed:
@@ -215,12 +228,12 @@ def end_to_end_refresh(wh: Warehouse, waqi: DataFrame, openaq: DataFrame, foreca
     load_waqi_batch(wh, waqi, as_of)
     load_openaq_batch(wh, openaq, as_of)
     load_forecast_batch(wh, forecasts, as_of)
-    validation = quality.validate_waqi(wh.raw_or_empty("waqi_readings"), as_of)
+    validation = _settle(quality.validate_waqi(wh.raw_or_empty("waqi_readings"), as_of))
     _warn_failures(validation)
     materialize_layers(wh)
     hazardous = models.hazardous_without_anomaly(wh.table(HEALTH), wh.table(ANOMALIES))
     report = quality.report_check("hazardous_without_anomaly", HEALTH, "aqi_category", hazardous)
-    results = validation.unionByName(column_checks(wh)).unionByName(report)
+    results = _settle(validation.unionByName(column_checks(wh)).unionByName(report))
     _warn_failures(results)
     return results
 
@@ -243,7 +256,7 @@ def scheduled_refresh(wh: Warehouse, openaq: DataFrame, as_of: str, raise_on_fai
                 load_openaq_batch(wh, openaq.filter(F.col("city") == F.lit(row["city"])), as_of)
             except Exception:
                 log.exception("loading city %r failed; other cities continue", row["city"])
-    validation = quality.validate_openaq(wh.raw_or_empty("openaq_readings"), as_of)
+    validation = _settle(quality.validate_openaq(wh.raw_or_empty("openaq_readings"), as_of))
     failed = _warn_failures(validation)
     if failed:
         log.error("%d validation checks failed; the daily table and marts were not rebuilt", len(failed))

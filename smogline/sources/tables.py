@@ -16,7 +16,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table (batches, payloads or city boxes) with its fixed schema."""
-    return spark.read.schema(BATCH_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(BATCH_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return df if name == "city_bounds" else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Parsing and conforming are per-row CPU work done before the first
+    shuffle.  A landed file with few row groups is read by few tasks, so
+    such a small input is dealt round-robin over all cores first.  Large
+    inputs already split into at least as many tasks as cores and are left
+    as they are (no extra shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 class SchemaMismatch(ValueError):
