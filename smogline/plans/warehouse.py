@@ -18,6 +18,7 @@ import logging
 import os
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,21 @@ from smogline.sources.tables import read_raw
 log = logging.getLogger(__name__)
 
 RAW_KEYS = {"waqi_readings": loading.WAQI_KEY, "openaq_readings": loading.OPENAQ_KEY}
+# Raw tables are stored partitioned by the UTC day of their time key, so a
+# load reads back only the days its batch touches.
+DAY_PARTITION = "day"
+DAY_SOURCE = {"waqi_readings": "reading_time", "openaq_readings": "reading_time", "waqi_forecasts": "forecast_day"}
+
+
+def _day_of(name: str):
+    return F.to_date(F.col(DAY_SOURCE[name]))
+
+
+def _by_day(rows: DataFrame, name: str) -> DataFrame:
+    """Rows with their day partition column, rebalanced by day so each day
+    gets few, evenly sized files: adaptive execution merges small days and
+    splits a hot one across tasks."""
+    return rows.withColumn(DAY_PARTITION, _day_of(name)).hint("rebalance", DAY_PARTITION)
 DAILY = "int_city_daily_averages"
 HEALTH = "fct_aqi_health_risk"
 ANOMALIES = "fct_anomaly_events"
@@ -60,11 +76,28 @@ class Warehouse:
 
     # raw tables --------------------------------------------------------------
     def raw(self, name: str) -> DataFrame | None:
+        """A stored raw table with its declared columns (the day partition
+        column is used for pruning only)."""
         path = self.path("raw", name)
         if not self._exists(path):
             return None
         return read_raw(self.spark, path, name)
 
+    def _raw_days(self, name: str, days: list) -> DataFrame | None:
+        """Only the stored partitions of the given days: what a batch whose
+        keys fall on those days can collide with."""
+        path = self.path("raw", name)
+        if not self._exists(path):
+            return None
+        read_raw(self.spark, path, name)  # fails on a schema mismatch
+        stored = self.spark.read.parquet(path).filter(F.col(DAY_PARTITION).isin(days))
+        return stored.select(*RAW_SCHEMAS[name].fieldNames())
+
+    def _batch_days(self, name: str, rows: DataFrame) -> list:
+        # Distinct calendar days of one batch: bounded by how late data
+        # arrives, not by data volume.
+        return [r[0] for r in rows.select(_day_of(name).alias("d")).distinct().collect()]
+
     def raw_or_empty(self, name: str) -> DataFrame:
         df = self.raw(name)
         return df if df is not None else self.spark.createDataFrame([], RAW_SCHEMAS[name])
@@ -73,11 +106,14 @@ class Warehouse:
         """Insert if absent: append only the rows whose key is not stored.
         With ``keep``, the appended rows are checkpointed first and returned
         (recomputing them after the append would find nothing new)."""
-        added = loading.added_rows(self.raw(name), conformed, RAW_KEYS[name])
+        conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = self._raw_days(name, self._batch_days(name, conformed))
+        added = loading.added_rows(stored, conformed, RAW_KEYS[name])
         if keep:
             self._require_checkpoint_dir()
             added = added.checkpoint(eager=True)
-        added.write.mode("append").parquet(self.path("raw", name))
+        _by_day(added, name).write.partitionBy(DAY_PARTITION).mode("append").parquet(self.path("raw", name))
+        conformed.unpersist()
         return added if keep else None
 
     def _require_checkpoint_dir(self) -> None:
@@ -85,8 +121,21 @@ class Warehouse:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before rewriting tables")
 
     def upsert_forecasts(self, conformed: DataFrame) -> None:
-        merged = loading.upsert_forecasts(self.raw("waqi_forecasts"), conformed)
-        self.replace("raw", "waqi_forecasts", merged)
+        """Merge a batch into the forecast days it touches and overwrite only
+        those day partitions; other days are neither read nor written."""
+        self._require_checkpoint_dir()
+        conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+        name = "waqi_forecasts"
+        stored = self._raw_days(name, self._batch_days(name, conformed))
+        merged = loading.upsert_forecasts(stored, conformed).checkpoint(eager=True)
+        (
+            _by_day(merged, name)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY_PARTITION)
+            .mode("overwrite")
+            .parquet(self.path("raw", name))
+        )
+        conformed.unpersist()
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path("quarantine", name))

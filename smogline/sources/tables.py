@@ -46,7 +46,7 @@ def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     missing = [f.name for f in declared.fields if f.name not in found_types]
     if wrong or missing:
         raise SchemaMismatch(f"{name} at {path}: wrong types {wrong}, missing {missing}")
-    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+    return spark.read.parquet(path).select(*declared.fieldNames())
 
 
 def scan_raw(tables: dict[str, DataFrame]) -> DataFrame:
