@@ -270,12 +270,17 @@ def load_openaq_candidates(existing: DataFrame | None, candidates: DataFrame, as
 PAYLOAD_ROW_SLOTS = 1_000_000
 
 
-def load_forecast_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
-    """Forecast rows unnested from city feeds, upserted in arrival order
-    (payload, then pollutant, then list position).  A new key's id packs its
-    first row's payload arrival_seq and that row's ordinal in the payload."""
+def forecast_candidates(candidates: DataFrame, as_of: str) -> DataFrame:
+    """Forecast rows unnested from city feeds, conformed, ordered by
+    (payload, pollutant, list position).  A row's id packs its payload's
+    arrival_seq and its ordinal in the payload, so a new key's id (its first
+    row's) is unique."""
     kept = candidates.filter(~missing_required_key("forecast"))
     ordinal = F.row_number().over(Window.partitionBy("arrival_seq").orderBy("pollutant", "pos"))
     with_id = kept.withColumn("_id", F.col("arrival_seq") * F.lit(PAYLOAD_ROW_SLOTS) + ordinal)
-    conformed = conform_forecasts(with_id, as_of, F.col("_id"), (F.col("arrival_seq"), F.col("pollutant"), F.col("pos")))
-    return upsert_forecasts(existing, conformed)
+    return conform_forecasts(with_id, as_of, F.col("_id"), (F.col("arrival_seq"), F.col("pollutant"), F.col("pos")))
+
+
+def load_forecast_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
+    """Forecast rows unnested from city feeds, upserted in arrival order."""
+    return upsert_forecasts(existing, forecast_candidates(candidates, as_of))

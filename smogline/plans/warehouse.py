@@ -72,7 +72,11 @@ class Warehouse:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+        if not fs.exists(hpath):
+            return False
+        # A write of no rows leaves only markers such as _SUCCESS.
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        return any(not n.startswith(("_", ".")) for n in names)
 
     # raw tables --------------------------------------------------------------
     def raw(self, name: str) -> DataFrame | None:
@@ -192,6 +196,42 @@ def load_forecast_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
     return kept.count()
 
 
+def ingest_payloads(wh: Warehouse, payloads: DataFrame, boxes: DataFrame, as_of: str) -> DataFrame:
+    """Captured payloads into the raw tables: failed payloads are
+    quarantined, first-provider readings are conformed (bad rows
+    quarantined) and inserted if absent, second-provider readings likewise,
+    and city-feed forecasts upserted.  Returns rows attempted per provider
+    and city."""
+    from smogline.operators import ingest
+    from smogline.sources import payloads as p
+
+    wh.quarantine("payload_failures", p.payload_failures(payloads))
+
+    active = p.filter_active_stations(p.flatten_stations(payloads, boxes))
+    candidates = ingest.waqi_candidates(active, p.flatten_feed(payloads))
+    keyed = candidates.filter(F.col("station_id").isNotNull() & (F.col("station_id") != 0) & F.col("reading_time").isNotNull())
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = loading.classify_waqi(keyed, time_is_text=False)
+    wh.quarantine("waqi_rejects", loading.waqi_rejects(classified))
+    wh.append_new("waqi_readings", loading.conform_waqi(classified, as_of))
+
+    useful = ingest.filter_useful_locations(ingest.pivot_measurements(p.flatten_measurements(payloads)))
+    snapshot = ingest.openaq_snapshot(p.flatten_locations(payloads), useful)
+    located = snapshot.filter(F.col("location_id").isNotNull() & (F.col("location_id") != 0) & F.col("reading_time").isNotNull())
+    located = located.persist(StorageLevel.MEMORY_AND_DISK)
+    wh.append_new("openaq_readings", loading.conform_openaq(located, as_of, time_is_text=False))
+
+    wh.upsert_forecasts(loading.forecast_candidates(p.flatten_forecast(payloads), as_of))
+
+    attempted = keyed.groupBy(F.lit("waqi").alias("source"), "city").count().unionByName(
+        located.groupBy(F.lit("openaq").alias("source"), "city").count()
+    ).withColumnRenamed("count", "rows_attempted")
+    result = _settle(attempted)
+    keyed.unpersist()
+    located.unpersist()
+    return result
+
+
 # Layers --------------------------------------------------------------------
 
 def refresh_cities(wh: Warehouse, touched: DataFrame) -> None:

@@ -41,8 +41,8 @@ def payload_failures(payloads: DataFrame) -> DataFrame:
     missing, unparsable, status, or no_results."""
     body = F.col("body")
     is_object = F.json_object_keys(body).isNotNull()
-    status = F.from_json(body, "status string")["status"]
-    results = F.from_json(body, "results string")["results"]
+    envelope = F.from_json(body, "status string, results string")
+    status, results = envelope["status"], envelope["results"]
     results_is_array = F.coalesce(F.trim(results).startswith("["), F.lit(False))
     reason = (
         F.when(body.isNull() | (body == ""), F.lit("missing"))

@@ -100,3 +100,22 @@ def test_measurements_pivot_last_value_and_time(spark):
     pivoted = ingest.pivot_measurements(payloads.flatten_measurements(only_co))
     assert pivoted.collect()[0]["reading_time"] == FETCHED
     assert ingest.filter_useful_locations(pivoted).count() == 0
+
+
+def test_payload_ingest_writes_and_reruns_cleanly(spark, tmp_path):
+    from smogline.plans.warehouse import Warehouse, ingest_payloads
+
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    df = sample(spark)
+    boxes = spark.createDataFrame([("Delta", 28.0, 77.0, 29.0, 78.0)], "city string, lat_min double, lon_min double, lat_max double, lon_max double")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    attempted = {(r["source"], r["city"]): r["rows_attempted"] for r in ingest_payloads(wh, df, boxes, "2027-01-01T00:00:00Z").collect()}
+    assert attempted == {("waqi", "Delta"): 1}
+    stored = [(r["station_id"], r["aqi"]) for r in wh.raw("waqi_readings").collect()]
+    assert stored == [(1, 90)]
+    assert wh.raw("waqi_forecasts").count() == 4
+    ingest_payloads(wh, df, boxes, "2027-01-01T06:00:00Z")
+    assert wh.raw("waqi_readings").count() == 1 and wh.raw("waqi_forecasts").count() == 4
+    failed = spark.read.parquet(wh.path("quarantine", "payload_failures"))
+    assert failed.select("arrival_seq").distinct().count() == 8
