@@ -362,3 +362,110 @@ WHERE station_id IS NULL OR station_id = 0 OR reading_time IS NULL OR reading_ti
    OR (aqi IS NOT NULL AND NOT regexp_matches(aqi, '{AQI_TEXT}'))
    OR {_instant('reading_time')} IS NULL
 """
+
+AQI_CATEGORY_SQL = f"SELECT city, reading_date, avg_aqi, aqi_category FROM ({HEALTH_RISK_SQL}) h"
+
+RISK_SCORE_SQL = f"SELECT city, reading_date, risk_score FROM ({HEALTH_RISK_SQL}) h"
+
+DAY_OVER_DAY_SQL = f"SELECT city, reading_date, day_over_day_change FROM ({HEALTH_RISK_SQL}) h"
+
+ABOVE_BASELINE_SQL = f"SELECT city, reading_date, is_above_7d_baseline FROM ({HEALTH_RISK_SQL}) h"
+
+ANOMALY_SEVERITY_SQL = f"SELECT city, reading_date, z_score, severity FROM ({ANOMALY_EVENTS_SQL}) a"
+
+PM25_CATEGORY_SQL = f"""
+SELECT data_source, reading_id, pm25,
+  CASE WHEN pm25 IS NULL THEN NULL WHEN pm25 <= 12.0 THEN 'Good' WHEN pm25 <= 35.4 THEN 'Moderate'
+       WHEN pm25 <= 55.4 THEN 'Unhealthy for Sensitive Groups' WHEN pm25 <= 150.4 THEN 'Unhealthy'
+       WHEN pm25 <= 250.4 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS pm25_category
+FROM ({UNION_READINGS_SQL}) u
+"""
+
+VALIDATE_OPENAQ_SQL = f"""
+SELECT 'no_null_aqi' AS "check", 'openaq_readings' AS "table", 'aqi_computed' AS "column",
+  count(*) FILTER (WHERE aqi_computed IS NULL) AS observed, count(*) FILTER (WHERE aqi_computed IS NULL) = 0 AS passed FROM ({RAW_OPENAQ_SQL}) r
+UNION ALL
+SELECT 'no_future_timestamps', 'openaq_readings', 'reading_time',
+  count(*) FILTER (WHERE reading_time > {AS_OF} + INTERVAL 1 HOUR), count(*) FILTER (WHERE reading_time > {AS_OF} + INTERVAL 1 HOUR) = 0 FROM ({RAW_OPENAQ_SQL}) r
+UNION ALL
+SELECT 'recent_data_exists', 'openaq_readings', 'inserted_at',
+  count(*) FILTER (WHERE inserted_at > {AS_OF} - INTERVAL 7 HOUR), count(*) FILTER (WHERE inserted_at > {AS_OF} - INTERVAL 7 HOUR) > 0 FROM ({RAW_OPENAQ_SQL}) r
+"""
+
+SCAN_RAW_SQL = f"""
+SELECT 'waqi_readings' AS "table", id FROM ({RAW_WAQI_SQL}) w
+UNION ALL SELECT 'openaq_readings', id FROM ({RAW_OPENAQ_SQL}) o
+UNION ALL SELECT 'waqi_forecasts', id FROM ({RAW_FORECASTS_SQL}) f
+"""
+
+
+def _not_null(table: str, source: str, cols: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT 'not_null' AS \"check\", '{table}' AS \"table\", '{c}' AS \"column\", "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS observed, count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({source}) s"
+        for c in cols
+    )
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join([
+    _not_null("waqi_readings", RAW_WAQI_SQL, ["id", "city", "station_id", "reading_time"]),
+    _not_null("openaq_readings", RAW_OPENAQ_SQL, ["id", "city", "location_id", "reading_time"]),
+    _not_null("stg_waqi__readings", STAGE_WAQI_SQL, ["reading_id", "city", "station_id", "aqi", "reading_timestamp"]),
+    _not_null("fct_aqi_health_risk", HEALTH_RISK_SQL, ["city", "reading_date", "avg_aqi"]),
+    _not_null("fct_anomaly_events", ANOMALY_EVENTS_SQL, ["city", "reading_date", "z_score"]),
+])
+
+
+def _unique(table: str, source: str, col: str) -> str:
+    return (
+        f"SELECT 'unique' AS \"check\", '{table}' AS \"table\", '{col}' AS \"column\", count(*) AS observed, count(*) = 0 AS passed "
+        f"FROM (SELECT {col} FROM ({source}) s WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1) d"
+    )
+
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join([
+    _unique("waqi_readings", RAW_WAQI_SQL, "id"),
+    _unique("openaq_readings", RAW_OPENAQ_SQL, "id"),
+    _unique("stg_waqi__readings", STAGE_WAQI_SQL, "reading_id"),
+])
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT 'accepted_values' AS "check", 'fct_aqi_health_risk' AS "table", 'aqi_category' AS "column",
+  count(DISTINCT aqi_category) FILTER (WHERE aqi_category NOT IN ('Good', 'Moderate', 'Unhealthy for Sensitive Groups', 'Unhealthy', 'Very Unhealthy', 'Hazardous')) AS observed,
+  count(DISTINCT aqi_category) FILTER (WHERE aqi_category NOT IN ('Good', 'Moderate', 'Unhealthy for Sensitive Groups', 'Unhealthy', 'Very Unhealthy', 'Hazardous')) = 0 AS passed
+FROM ({HEALTH_RISK_SQL}) h
+UNION ALL
+SELECT 'accepted_values', 'fct_anomaly_events', 'severity',
+  count(DISTINCT severity) FILTER (WHERE severity NOT IN ('Critical', 'High', 'Medium', 'Low')),
+  count(DISTINCT severity) FILTER (WHERE severity NOT IN ('Critical', 'High', 'Medium', 'Low')) = 0
+FROM ({ANOMALY_EVENTS_SQL}) a
+"""
+
+_VALID_PAYLOADS = """
+  SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM payloads
+"""
+
+FILTER_OK_PAYLOADS_SQL = f"""
+WITH v AS ({_VALID_PAYLOADS})
+SELECT arrival_seq, poll_id, kind, city FROM v
+WHERE kind IN ('bounds', 'station_feed', 'city_feed') AND json_type(j) = 'OBJECT'
+  AND json_type(j, '$.status') = 'VARCHAR' AND json_extract_string(j, '$.status') = 'ok'
+"""
+
+PAYLOAD_FAILURES_SQL = f"""
+WITH v AS ({_VALID_PAYLOADS}), c AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+         coalesce(json_type(j, '$.status') = 'VARCHAR' AND json_extract_string(j, '$.status') = 'ok', false) AS ok,
+         coalesce(json_type(j, '$.results') = 'ARRAY', false) AS has_results
+  FROM v
+)
+SELECT arrival_seq, poll_id, kind, city, request_id,
+  CASE WHEN body IS NULL OR body = '' THEN 'missing'
+       WHEN NOT is_object THEN 'unparsable'
+       WHEN kind IN ('bounds', 'station_feed', 'city_feed') THEN 'status'
+       ELSE 'no_results' END AS reason
+FROM c
+WHERE body IS NULL OR body = '' OR NOT is_object
+   OR (kind IN ('bounds', 'station_feed', 'city_feed') AND NOT ok)
+   OR (kind IN ('locations', 'latest') AND NOT has_results)
+"""

@@ -40,6 +40,19 @@ CASES = {
     "validate_waqi": sql.VALIDATE_WAQI_SQL,
     "filter_required_keys": sql.FILTER_REQUIRED_KEYS_SQL,
     "conform_rejects": sql.CONFORM_REJECTS_SQL,
+    "aqi_category": sql.AQI_CATEGORY_SQL,
+    "risk_score": sql.RISK_SCORE_SQL,
+    "day_over_day": sql.DAY_OVER_DAY_SQL,
+    "above_baseline": sql.ABOVE_BASELINE_SQL,
+    "anomaly_severity": sql.ANOMALY_SEVERITY_SQL,
+    "pm25_category": sql.PM25_CATEGORY_SQL,
+    "validate_openaq": sql.VALIDATE_OPENAQ_SQL,
+    "scan_raw": sql.SCAN_RAW_SQL,
+    "check_not_null": sql.CHECK_NOT_NULL_SQL,
+    "check_unique": sql.CHECK_UNIQUE_SQL,
+    "check_accepted_values": sql.CHECK_ACCEPTED_VALUES_SQL,
+    "filter_ok_payloads": sql.FILTER_OK_PAYLOADS_SQL,
+    "payload_failures": sql.PAYLOAD_FAILURES_SQL,
 }
 
 
