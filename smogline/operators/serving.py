@@ -151,18 +151,27 @@ def city_stations(raw_waqi: DataFrame, as_of: str, city: str | None = None) -> D
 
 
 def leaderboard(risk: DataFrame) -> DataFrame:
-    """The 10 most polluted and 5 cleanest cities by their newest daily mean."""
+    """The 10 most polluted and 5 cleanest cities by their newest daily mean.
+    Both boards rank the same one-row-per-city table in one pass; that table
+    holds one row per city, so its global ranking windows stay small."""
     latest = newest_per_key(risk.filter(F.col("avg_aqi").isNotNull()), ["city"], [F.col("reading_date").desc()])
+    worst_order = Window.orderBy(F.col("avg_aqi").desc(), F.col("city").asc())
+    best_order = Window.orderBy(F.col("avg_aqi").asc(), F.col("city").desc())
+    ranked = latest.withColumns({
+        "_worst": F.row_number().over(worst_order),
+        "_best": F.row_number().over(best_order),
+    }).filter((F.col("_worst") <= WORST_SIZE) | (F.col("_best") <= BEST_SIZE))
+    boards = F.filter(
+        F.array(
+            F.struct(F.lit("worst").alias("board"), F.col("_worst").alias("rank"), (F.col("_worst") <= WORST_SIZE).alias("on")),
+            F.struct(F.lit("best").alias("board"), F.col("_best").alias("rank"), (F.col("_best") <= BEST_SIZE).alias("on")),
+        ),
+        lambda b: b["on"],
+    )
     cols = ["city", "avg_aqi", "aqi_category", "dominant_pollutant", "reading_date", "day_over_day_change"]
-
-    def board(name: str, order: list[Column], size: int) -> DataFrame:
-        top = latest.orderBy(*order).limit(size)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        return ranked.select(F.lit(name).alias("board"), "rank", *cols)
-
-    worst = board("worst", [F.col("avg_aqi").desc(), F.col("city").asc()], WORST_SIZE)
-    best = board("best", [F.col("avg_aqi").asc(), F.col("city").desc()], BEST_SIZE)
-    return worst.unionByName(best)
+    return ranked.select(F.explode(boards).alias("b"), *cols).select(
+        F.col("b.board").alias("board"), F.col("b.rank").cast("int").alias("rank"), *cols
+    )
 
 
 def _one_place_or_zero(c: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,7 +59,6 @@ class ValidationFailed(RuntimeError):
 class Warehouse:
     spark: SparkSession
     root: str
-    counters: dict = field(default_factory=dict)
 
     def __post_init__(self):
         prepare_session(self.spark)
