@@ -469,3 +469,171 @@ WHERE body IS NULL OR body = '' OR NOT is_object
    OR (kind IN ('bounds', 'station_feed', 'city_feed') AND NOT ok)
    OR (kind IN ('locations', 'latest') AND NOT has_results)
 """
+
+
+def _jnum(doc: str, path: str) -> str:
+    """A JSON number as DOUBLE; anything else (text, null, absent) is null."""
+    return (f"(CASE WHEN json_type({doc}, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract_string({doc}, '{path}') AS DOUBLE) END)")
+
+
+def _jint(doc: str, path: str) -> str:
+    return (f"(CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string({doc}, '{path}') AS INTEGER) END)")
+
+
+def _jtext(doc: str, path: str) -> str:
+    return f"(CASE WHEN json_type({doc}, '{path}') <> 'NULL' THEN json_extract_string({doc}, '{path}') END)"
+
+
+_OK_WAQI = f"""
+  SELECT * FROM ({_VALID_PAYLOADS}) v
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.status') = 'VARCHAR' AND json_extract_string(j, '$.status') = 'ok'
+"""
+
+LISTED_STATIONS_SQL = f"""
+SELECT ok.arrival_seq, CAST(t.pos - 1 AS INTEGER) AS pos, ok.poll_id, ok.city,
+  {_jint('t.el', '$.uid')} AS uid, {_jtext('t.el', '$.aqi')} AS aqi,
+  {_jnum('t.el', '$.lat')} AS lat, {_jnum('t.el', '$.lon')} AS lon,
+  {_jtext('t.el', '$.station.name')} AS station_name
+FROM ({_OK_WAQI}) ok, unnest(json_extract(ok.j, '$.data[*]')) WITH ORDINALITY AS t(el, pos)
+WHERE ok.kind = 'bounds' AND json_type(ok.j, '$.data') = 'ARRAY'
+"""
+
+FLATTEN_STATIONS_SQL = f"SELECT * FROM ({LISTED_STATIONS_SQL}) s WHERE city IN (SELECT city FROM city_bounds)"
+
+FILTER_ACTIVE_STATIONS_SQL = f"SELECT * FROM ({FLATTEN_STATIONS_SQL}) s WHERE regexp_matches(aqi, '^-*[0-9]+$')"
+
+STATIONS_IN_BOUNDS_SQL = f"""
+SELECT DISTINCT s.uid, b.city FROM ({LISTED_STATIONS_SQL}) s JOIN city_bounds b
+  ON s.lat BETWEEN b.lat_min AND b.lat_max AND s.lon BETWEEN b.lon_min AND b.lon_max
+WHERE s.uid IS NOT NULL
+"""
+
+FLATTEN_LOCATIONS_SQL = f"""
+SELECT v.arrival_seq, CAST(t.pos - 1 AS INTEGER) AS pos, v.poll_id, v.city, v.country,
+  {_jint('t.el', '$.id')} AS location_id, coalesce({_jtext('t.el', '$.name')}, '') AS name,
+  {_jnum('t.el', '$.coordinates.latitude')} AS latitude, {_jnum('t.el', '$.coordinates.longitude')} AS longitude
+FROM ({_VALID_PAYLOADS}) v, unnest(json_extract(v.j, '$.results[*]')) WITH ORDINALITY AS t(el, pos)
+WHERE v.kind = 'locations' AND json_type(v.j) = 'OBJECT' AND json_type(v.j, '$.results') = 'ARRAY'
+"""
+
+FLATTEN_MEASUREMENTS_SQL = f"""
+SELECT v.arrival_seq, CAST(t.pos - 1 AS INTEGER) AS pos, v.poll_id, v.request_id AS location_id,
+  lower(coalesce({_jtext('t.el', '$.parameter.name')}, '')) AS parameter,
+  {_jnum('t.el', '$.value')} AS value,
+  CASE WHEN json_type(t.el, '$.datetime') = 'OBJECT' THEN nullif({_jtext('t.el', '$.datetime.utc')}, '')
+       WHEN json_type(t.el, '$.datetime') = 'VARCHAR' THEN json_extract_string(t.el, '$.datetime') END AS time_text,
+  v.fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM ({_VALID_PAYLOADS}) v, unnest(json_extract(v.j, '$.results[*]')) WITH ORDINALITY AS t(el, pos)
+WHERE v.kind = 'latest' AND json_type(v.j) = 'OBJECT' AND json_type(v.j, '$.results') = 'ARRAY'
+"""
+
+PIVOT_MEASUREMENTS_SQL = f"""
+WITH m AS ({FLATTEN_MEASUREMENTS_SQL}), t AS (
+  SELECT arrival_seq, arg_max(time_text, pos) AS time_text FROM m WHERE time_text IS NOT NULL GROUP BY arrival_seq
+)
+SELECT m.arrival_seq, any_value(m.location_id) AS location_id,
+  arg_max(value, pos) FILTER (WHERE parameter = 'pm25' AND value IS NOT NULL) AS pm25,
+  arg_max(value, pos) FILTER (WHERE parameter = 'pm10' AND value IS NOT NULL) AS pm10,
+  arg_max(value, pos) FILTER (WHERE parameter = 'no2' AND value IS NOT NULL) AS no2,
+  arg_max(value, pos) FILTER (WHERE parameter = 'o3' AND value IS NOT NULL) AS o3,
+  arg_max(value, pos) FILTER (WHERE parameter = 'co' AND value IS NOT NULL) AS co,
+  arg_max(value, pos) FILTER (WHERE parameter = 'so2' AND value IS NOT NULL) AS so2,
+  CASE WHEN any_value(t.arrival_seq) IS NULL THEN any_value(m.fetched_at) ELSE {_instant('any_value(t.time_text)')} END AS reading_time
+FROM m LEFT JOIN t USING (arrival_seq) GROUP BY m.arrival_seq
+"""
+
+FILTER_USEFUL_LOCATIONS_SQL = f"""
+SELECT * FROM ({PIVOT_MEASUREMENTS_SQL}) p WHERE coalesce(pm25, pm10, no2, o3) IS NOT NULL
+"""
+
+FLATTEN_FORECAST_SQL = f"""
+WITH ok AS (SELECT * FROM ({_OK_WAQI}) o WHERE kind = 'city_feed' AND json_type(j, '$.data.forecast.daily') = 'OBJECT'),
+k AS (SELECT ok.*, unnest(json_keys(json_extract(j, '$.data.forecast.daily'))) AS pollutant FROM ok)
+SELECT k.arrival_seq, k.pollutant, CAST(t.pos - 1 AS INTEGER) AS pos, k.poll_id, k.city,
+  {_jtext('t.el', '$.day')} AS forecast_day, {_jnum('t.el', '$.avg')} AS avg, {_jnum('t.el', '$.min')} AS min,
+  {_jnum('t.el', '$.max')} AS max,
+  {_jnum('k.j', '$.data.city.geo[0]')} AS latitude, {_jnum('k.j', '$.data.city.geo[1]')} AS longitude
+FROM k, unnest(TRY_CAST(json_extract(k.j, '$.data.forecast.daily."' || k.pollutant || '"') AS JSON[])) WITH ORDINALITY AS t(el, pos)
+"""
+
+
+def _iaqi(name: str) -> str:
+    return _jnum("j", f"$.data.iaqi.{name}.v")
+
+
+FLATTEN_FEED_SQL = f"""
+SELECT arrival_seq, poll_id, kind, city, request_id, {_jint('j', '$.data.idx')} AS idx,
+  coalesce({_jtext('j', '$.data.city.name')}, '') AS station_name,
+  {_jtext('j', '$.data.aqi')} AS aqi,
+  coalesce({_jtext('j', '$.data.dominentpol')}, '') AS dominant_pollutant,
+  {_iaqi('pm25')} AS pm25, {_iaqi('pm10')} AS pm10, {_iaqi('no2')} AS no2, {_iaqi('o3')} AS o3,
+  {_iaqi('co')} AS co, {_iaqi('so2')} AS so2, {_iaqi('t')} AS temperature, {_iaqi('h')} AS humidity,
+  {_jnum('j', '$.data.city.geo[0]')} AS latitude, {_jnum('j', '$.data.city.geo[1]')} AS longitude,
+  CASE WHEN coalesce({_jtext('j', '$.data.time.iso')}, '') = '' THEN fetched_at AT TIME ZONE 'UTC'
+       ELSE {_instant(_jtext('j', '$.data.time.iso'))} END AS reading_time
+FROM ({_OK_WAQI}) ok WHERE kind IN ('station_feed', 'city_feed')
+"""
+
+_READING_COLS = """arrival_seq, poll_id, city, station_id, station_name, aqi, dominant_pollutant, pm25, pm10, no2, o3,
+  co, so2, temperature, humidity, latitude, longitude, reading_time"""
+
+STATION_FEED_JOIN_SQL = f"""
+SELECT f.arrival_seq, f.poll_id, a.city, a.uid AS station_id, f.station_name, f.aqi, f.dominant_pollutant,
+  f.pm25, f.pm10, f.no2, f.o3, f.co, f.so2, f.temperature, f.humidity, f.latitude, f.longitude, f.reading_time
+FROM ({FILTER_ACTIVE_STATIONS_SQL}) a JOIN ({FLATTEN_FEED_SQL}) f
+  ON f.kind = 'station_feed' AND f.poll_id = a.poll_id AND f.request_id = a.uid
+"""
+
+CITY_FEED_FALLBACK_SQL = f"""
+SELECT arrival_seq, poll_id, city, CASE WHEN idx IS NULL OR idx = 0 THEN 0 ELSE idx END AS station_id,
+  station_name, aqi, dominant_pollutant, pm25, pm10, no2, o3, co, so2, temperature, humidity, latitude, longitude, reading_time
+FROM ({FLATTEN_FEED_SQL}) f
+WHERE kind = 'city_feed'
+  AND NOT EXISTS (SELECT 1 FROM ({FILTER_ACTIVE_STATIONS_SQL}) a WHERE a.poll_id = f.poll_id AND a.city = f.city)
+"""
+
+OPENAQ_SNAPSHOT_SQL = f"""
+WITH wide AS (
+  SELECT p.*, m.poll_id FROM ({FILTER_USEFUL_LOCATIONS_SQL}) p
+  JOIN (SELECT DISTINCT arrival_seq, poll_id FROM ({FLATTEN_MEASUREMENTS_SQL}) x) m USING (arrival_seq)
+)
+SELECT p.arrival_seq, p.poll_id, l.city, l.country AS country_code, l.name AS station_name, p.location_id,
+  p.pm25, p.pm10, p.no2, p.o3, p.co, p.so2, {_aqi('p.pm25')} AS aqi_computed, l.latitude, l.longitude, p.reading_time
+FROM wide p JOIN ({FLATTEN_LOCATIONS_SQL}) l ON l.poll_id = p.poll_id AND l.location_id = p.location_id
+"""
+
+INGEST_WAQI_PAYLOADS_SQL = f"""
+WITH c AS (
+  SELECT {_READING_COLS} FROM ({STATION_FEED_JOIN_SQL}) s
+  UNION ALL SELECT {_READING_COLS} FROM ({CITY_FEED_FALLBACK_SQL}) f
+), conf AS (
+  SELECT arrival_seq AS id, city, station_name, station_id,
+    CAST(regexp_extract(aqi, '^\\s*(-?[0-9]+)\\s*$', 1) AS INTEGER) AS aqi, dominant_pollutant,
+    {_dec('pm25', 'DECIMAL(10,2)')} AS pm25, {_dec('pm10', 'DECIMAL(10,2)')} AS pm10,
+    {_dec('no2', 'DECIMAL(10,2)')} AS no2, {_dec('o3', 'DECIMAL(10,2)')} AS o3,
+    {_dec('co', 'DECIMAL(10,4)')} AS co, {_dec('so2', 'DECIMAL(10,2)')} AS so2,
+    {_dec('temperature', 'DECIMAL(6,2)')} AS temperature, {_dec('humidity', 'DECIMAL(6,2)')} AS humidity,
+    {_dec('latitude', 'DECIMAL(9,6)')} AS latitude, {_dec('longitude', 'DECIMAL(9,6)')} AS longitude,
+    reading_time, {AS_OF} AS inserted_at
+  FROM c
+  WHERE station_id IS NOT NULL AND station_id <> 0 AND reading_time IS NOT NULL
+    AND (aqi IS NULL OR regexp_matches(aqi, '{AQI_TEXT}'))
+)
+SELECT * FROM conf QUALIFY row_number() OVER (PARTITION BY station_id, reading_time ORDER BY id) = 1
+"""
+
+INGEST_OPENAQ_PAYLOADS_SQL = f"""
+WITH conf AS (
+  SELECT arrival_seq AS id, city, station_name, location_id,
+    {_dec('pm25', 'DECIMAL(10,2)')} AS pm25, {_dec('pm10', 'DECIMAL(10,2)')} AS pm10,
+    {_dec('no2', 'DECIMAL(10,2)')} AS no2, {_dec('o3', 'DECIMAL(10,2)')} AS o3,
+    {_dec('co', 'DECIMAL(10,4)')} AS co, {_dec('so2', 'DECIMAL(10,2)')} AS so2,
+    aqi_computed, {_dec('latitude', 'DECIMAL(9,6)')} AS latitude, {_dec('longitude', 'DECIMAL(9,6)')} AS longitude,
+    country_code, reading_time, {AS_OF} AS inserted_at
+  FROM ({OPENAQ_SNAPSHOT_SQL}) s
+  WHERE location_id IS NOT NULL AND location_id <> 0 AND reading_time IS NOT NULL
+)
+SELECT * FROM conf QUALIFY row_number() OVER (PARTITION BY location_id, reading_time ORDER BY id) = 1
+"""

@@ -53,6 +53,20 @@ CASES = {
     "check_accepted_values": sql.CHECK_ACCEPTED_VALUES_SQL,
     "filter_ok_payloads": sql.FILTER_OK_PAYLOADS_SQL,
     "payload_failures": sql.PAYLOAD_FAILURES_SQL,
+    "flatten_stations": sql.FLATTEN_STATIONS_SQL,
+    "filter_active_stations": sql.FILTER_ACTIVE_STATIONS_SQL,
+    "stations_in_bounds": sql.STATIONS_IN_BOUNDS_SQL,
+    "flatten_locations": sql.FLATTEN_LOCATIONS_SQL,
+    "flatten_measurements": sql.FLATTEN_MEASUREMENTS_SQL,
+    "pivot_measurements": sql.PIVOT_MEASUREMENTS_SQL,
+    "filter_useful_locations": sql.FILTER_USEFUL_LOCATIONS_SQL,
+    "flatten_forecast": sql.FLATTEN_FORECAST_SQL,
+    "flatten_feed": sql.FLATTEN_FEED_SQL,
+    "station_feed_join": sql.STATION_FEED_JOIN_SQL,
+    "city_feed_fallback": sql.CITY_FEED_FALLBACK_SQL,
+    "openaq_snapshot": sql.OPENAQ_SNAPSHOT_SQL,
+    "ingest_waqi_payloads": sql.INGEST_WAQI_PAYLOADS_SQL,
+    "ingest_openaq_payloads": sql.INGEST_OPENAQ_PAYLOADS_SQL,
 }
 
 
