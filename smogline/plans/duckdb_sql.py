@@ -637,3 +637,30 @@ WITH conf AS (
 )
 SELECT * FROM conf QUALIFY row_number() OVER (PARTITION BY location_id, reading_time ORDER BY id) = 1
 """
+
+CONFORM_RAW_SQL = RAW_WAQI_SQL.split("SELECT * FROM conf\nQUALIFY")[0] + "SELECT * FROM conf\n"
+
+MATERIALIZE_LAYERS_SQL = f"""
+SELECT 'stg_waqi__readings' AS relation, 'view' AS kind, count(*) AS row_count FROM ({STAGE_WAQI_SQL}) a
+UNION ALL SELECT 'stg_openaq__readings', 'view', count(*) FROM ({STAGE_OPENAQ_SQL}) b
+UNION ALL SELECT 'stg_all__readings', 'view', count(*) FROM ({UNION_READINGS_SQL}) c
+UNION ALL SELECT 'int_city_daily_averages', 'table', count(*) FROM ({CITY_DAILY_SQL}) d
+UNION ALL SELECT 'fct_aqi_health_risk', 'table', count(*) FROM ({HEALTH_RISK_SQL}) e
+UNION ALL SELECT 'fct_anomaly_events', 'table', count(*) FROM ({ANOMALY_EVENTS_SQL}) f
+"""
+
+END_TO_END_REFRESH_SQL = f"""
+{VALIDATE_WAQI_SQL}
+UNION ALL {CHECK_NOT_NULL_SQL}
+UNION ALL {CHECK_UNIQUE_SQL}
+UNION ALL {CHECK_ACCEPTED_VALUES_SQL}
+UNION ALL
+SELECT 'hazardous_without_anomaly', 'fct_aqi_health_risk', 'aqi_category', count(*), count(*) = 0
+FROM ({HAZARDOUS_WITHOUT_ANOMALY_SQL}) h
+"""
+
+SCHEDULED_REFRESH_SQL = """
+SELECT city, count(*) AS rows_attempted FROM openaq_batches
+WHERE location_id IS NOT NULL AND location_id <> 0 AND reading_time IS NOT NULL AND reading_time <> ''
+GROUP BY city
+"""

@@ -67,6 +67,10 @@ CASES = {
     "openaq_snapshot": sql.OPENAQ_SNAPSHOT_SQL,
     "ingest_waqi_payloads": sql.INGEST_WAQI_PAYLOADS_SQL,
     "ingest_openaq_payloads": sql.INGEST_OPENAQ_PAYLOADS_SQL,
+    "conform_raw": sql.CONFORM_RAW_SQL,
+    "materialize_layers": sql.MATERIALIZE_LAYERS_SQL,
+    "end_to_end_refresh": sql.END_TO_END_REFRESH_SQL,
+    "scheduled_refresh": sql.SCHEDULED_REFRESH_SQL,
 }
 
 
