@@ -43,95 +43,118 @@ def upsert_forecasts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 # Staging and models -------------------------------------------------------
 
 def stage_waqi(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stored first-provider readings cleaned: plausible AQI, trimmed text, UTC day and hour."""
     return staging.stage_waqi(load_waqi(spark, tables_dir, as_of))
 
 
 def stage_openaq(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stored second-provider readings cleaned, with inferred dominant pollutant and a source tag."""
     return staging.stage_openaq(load_openaq(spark, tables_dir, as_of))
 
 
 def union_readings(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Both staged providers on 21 aligned columns, tagged by source, not deduplicated."""
     return staging.union_readings(stage_waqi(spark, tables_dir, as_of), stage_openaq(spark, tables_dir, as_of))
 
 
 def city_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and UTC day: AQI mean and extremes, pollutant means, mean coordinates, reading count."""
     return models.city_daily_stats(union_readings(spark, tables_dir))
 
 
 def city_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct stations per city and day across both providers."""
     return models.city_station_count(union_readings(spark, tables_dir))
 
 
 def approx_city_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate (HyperLogLog++) distinct stations per city and day."""
     return models.approx_city_station_count(union_readings(spark, tables_dir))
 
 
 def city_dominant_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent dominant pollutant per city and day, ties to the smallest text."""
     return models.city_dominant_pollutant(union_readings(spark, tables_dir))
 
 
 def rolling_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-row trailing means of daily AQI and PM2.5 per city."""
     return models.rolling_averages(union_readings(spark, tables_dir))
 
 
 def city_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily city table: statistics, distinct stations, dominant pollutant, rolling means."""
     return models.city_daily(union_readings(spark, tables_dir))
 
 
 def trailing_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample deviation of daily AQI over the 29 previous rows per city."""
     return models.trailing_baseline(city_daily(spark, tables_dir))
 
 
 def z_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard score and percent above baseline of each city-day's AQI."""
     return models.z_scores(city_daily(spark, tables_dir))
 
 
 def anomaly_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-days with z >= 2.5, graded Medium, High or Critical."""
     return models.anomaly_severity(city_daily(spark, tables_dir))
 
 
 def anomaly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The anomaly mart."""
     return models.anomaly_events(city_daily(spark, tables_dir))
 
 
 def health_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The health-risk mart."""
     return models.health_risk(city_daily(spark, tables_dir))
 
 
 def aqi_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health category of each city-day's mean AQI."""
     return models.aqi_categories(city_daily(spark, tables_dir))
 
 
 def risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean AQI as a percentage of 300, capped at 100."""
     return models.risk_scores(city_daily(spark, tables_dir))
 
 
 def day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each city's mean AQI from its previous row."""
     return models.day_over_day(city_daily(spark, tables_dir))
 
 
 def above_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a city-day's mean AQI is more than 20% above its rolling mean."""
     return models.above_baseline(city_daily(spark, tables_dir))
 
 
 def hazardous_without_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hazardous city-days without an anomaly row (a report; rows are expected)."""
     daily = city_daily(spark, tables_dir)
     return models.hazardous_without_anomaly(models.health_risk(daily), models.anomaly_events(daily))
 
 
 def pm25_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health category of each staged reading's PM2.5 concentration."""
     return staging.pm25_categories(union_readings(spark, tables_dir))
 
 
 def infer_dominant_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred dominant pollutant of each stored second-provider reading."""
     return staging.dominant_pollutants(load_openaq(spark, tables_dir))
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest stored first-provider reading per station."""
     return serving.latest_per_key(load_waqi(spark, tables_dir))
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored first-provider rows per exact city text, plus a total row."""
     return quality.row_counts(load_waqi(spark, tables_dir))
 
 
@@ -147,6 +170,7 @@ def scan_raw(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -
 # Loading steps ------------------------------------------------------------
 
 def filter_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(source, arrival_seq) of landed rows whose required keys are all present."""
     kept, _ = loading.required_key_report({
         "waqi": _landed(spark, tables_dir, "waqi_batches"),
         "openaq": _landed(spark, tables_dir, "openaq_batches"),
@@ -156,15 +180,18 @@ def filter_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_raw(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Landed first-provider rows coerced to the raw readings schema (replays kept)."""
     batch = loading.keep_required(_landed(spark, tables_dir, "waqi_batches"), "waqi")
     return loading.conform_waqi(loading.classify_waqi(batch), as_of)
 
 
 def conform_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed first-provider rows that fail key checks or coercion, with the reason."""
     return loading.waqi_rejects(loading.classify_waqi(_landed(spark, tables_dir, "waqi_batches")))
 
 
 def pm25_to_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AQI computed from each landed second-provider row's unrounded PM2.5."""
     batch = _landed(spark, tables_dir, "openaq_batches")
     return batch.select("arrival_seq", "pm25").dropDuplicates(["arrival_seq"]).select(
         "arrival_seq", "pm25", aqi_rules.pm25_to_aqi(F.col("pm25")).alias("aqi")
@@ -174,38 +201,47 @@ def pm25_to_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Serving ------------------------------------------------------------------
 
 def latest_city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest health-risk row of every city."""
     return serving.latest_city_snapshot(health_risk(spark, tables_dir))
 
 
 def city_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    """Health-risk rows of the last 31 dates."""
     return serving.city_history(health_risk(spark, tables_dir), as_of, city)
 
 
 def city_forecast(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    """Stored forecast rows from today on."""
     return serving.city_forecast(upsert_forecasts(spark, tables_dir, as_of), as_of, city)
 
 
 def recent_anomalies(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The 50 newest anomalies of the last 31 dates, ranked."""
     return serving.recent_anomalies(anomaly_events(spark, tables_dir), as_of)
 
 
 def latest_city_anomaly(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    """Per lower-cased city, the newest anomaly of the last four dates."""
     return serving.latest_city_anomaly(anomaly_events(spark, tables_dir), as_of, city)
 
 
 def recent_weather(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    """Mean temperature and humidity per lower-cased city over the last 48 hours."""
     return serving.recent_weather(load_waqi(spark, tables_dir, as_of), as_of, city)
 
 
 def city_stations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    """Per lower-cased city, newest readings of up to 15 stations of the last 48 hours."""
     return serving.city_stations(load_waqi(spark, tables_dir, as_of), as_of, city)
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most polluted and 5 cleanest cities by their newest daily mean AQI."""
     return serving.leaderboard(health_risk(spark, tables_dir))
 
 
 def city_feed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, city: str | None = None) -> DataFrame:
+    """Per lower-cased city, a feed document shaped like the provider's own feed."""
     return serving.city_feed(
         health_risk(spark, tables_dir), load_waqi(spark, tables_dir, as_of),
         upsert_forecasts(spark, tables_dir, as_of), as_of, city,
@@ -215,10 +251,12 @@ def city_feed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
 # Quality ------------------------------------------------------------------
 
 def validate_waqi(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Three data-quality counts on stored first-provider readings."""
     return quality.validate_waqi(load_waqi(spark, tables_dir, as_of), as_of)
 
 
 def validate_openaq(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Three data-quality counts on stored second-provider readings (7-hour freshness)."""
     return quality.validate_openaq(load_openaq(spark, tables_dir, as_of), as_of)
 
 
@@ -236,14 +274,17 @@ def _relations(spark: SparkSession, tables_dir: str, as_of: str) -> dict[str, Da
 
 
 def check_not_null(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Null counts of the declared not-null columns of raw, staging and marts."""
     return quality.check_not_null(_relations(spark, tables_dir, as_of))
 
 
 def check_unique(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Repeated non-null ids in both raw tables and the staged reading id."""
     return quality.check_unique(_relations(spark, tables_dir, as_of))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Values outside the health categories and anomaly severities."""
     return quality.check_accepted_values(_relations(spark, tables_dir, as_of))
 
 
@@ -254,61 +295,75 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_ok_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-provider payloads whose body is a JSON object with status 'ok'."""
     return payloads.filter_ok_payloads(_payloads(spark, tables_dir))
 
 
 def payload_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads that yield no data, with the reason."""
     return payloads.payload_failures(_payloads(spark, tables_dir))
 
 
 def flatten_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations listed in successful bounds responses of configured cities."""
     return payloads.flatten_stations(_payloads(spark, tables_dir), _landed(spark, tables_dir, "city_bounds"))
 
 
 def filter_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed stations with an integer AQI text."""
     return payloads.filter_active_stations(flatten_stations(spark, tables_dir))
 
 
 def stations_in_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which city boxes contain each listed station (edges inclusive)."""
     return ingest.stations_in_bounds(
         payloads.listed_stations(_payloads(spark, tables_dir)), _landed(spark, tables_dir, "city_bounds")
     )
 
 
 def flatten_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per successful station or city feed."""
     return payloads.flatten_feed(_payloads(spark, tables_dir))
 
 
 def flatten_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per pollutant and day of each city feed's outlook."""
     return payloads.flatten_forecast(_payloads(spark, tables_dir))
 
 
 def flatten_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per second-provider location listed in a locations response."""
     return payloads.flatten_locations(_payloads(spark, tables_dir))
 
 
 def flatten_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per measurement of a latest response."""
     return payloads.flatten_measurements(_payloads(spark, tables_dir))
 
 
 def pivot_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per latest response: last value per pollutant and the reading time."""
     return ingest.pivot_measurements(flatten_measurements(spark, tables_dir)).drop("poll_id")
 
 
 def filter_useful_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pivoted rows with at least one of pm25, pm10, no2, o3."""
     pivoted = ingest.pivot_measurements(flatten_measurements(spark, tables_dir))
     return ingest.filter_useful_locations(pivoted).drop("poll_id")
 
 
 def station_feed_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active stations joined to their station feeds in the same poll."""
     return ingest.station_feed_join(filter_active_stations(spark, tables_dir), flatten_feed(spark, tables_dir))
 
 
 def city_feed_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-feed readings for polls and cities without an active station."""
     return ingest.city_feed_fallback(filter_active_stations(spark, tables_dir), flatten_feed(spark, tables_dir))
 
 
 def openaq_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations joined to their useful latest measurements, with computed AQI."""
     p = _payloads(spark, tables_dir)
     useful = ingest.filter_useful_locations(ingest.pivot_measurements(payloads.flatten_measurements(p)))
     return ingest.openaq_snapshot(payloads.flatten_locations(p), useful)

@@ -126,3 +126,17 @@ def test_recent_anomalies_rank_and_horizon(spark):
     )
     got = [(r["rank"], r["city"]) for r in serving.recent_anomalies(df, "2027-01-01T00:00:00Z").orderBy("rank").collect()]
     assert got == [(1, "A"), (2, "B"), (3, "C")]
+
+
+def test_daily_table_does_not_depend_on_partitioning(spark, sf_dir):
+    from smogline.plans import jobs
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(sorted(tuple(r) for r in jobs.anomaly_events(spark, sf_dir).collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
