@@ -19,7 +19,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.operators import loading, models, quality, staging
@@ -175,12 +175,13 @@ class Warehouse:
 def load_waqi_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
     """Key check, conform, quarantine rejects, insert if absent.  Returns the
     rows attempted (rows passing the key check, replays included)."""
-    classified = loading.classify_waqi(batch)
+    # Parsed once: the quarantine, the count and the load all read the cache.
+    classified = loading.classify_waqi(batch).persist(StorageLevel.MEMORY_AND_DISK)
     wh.quarantine("waqi_rejects", loading.waqi_rejects(classified))
-    seen = Observation("waqi_attempted")
-    observed = classified.observe(seen, F.count_if(F.col("reason").isNull() | (F.col("reason") != "missing_key")).alias("n"))
-    wh.append_new("waqi_readings", loading.conform_waqi(observed, as_of))
-    return int(seen.get["n"])
+    attempted = classified.filter(F.coalesce(F.col("reason"), F.lit("")) != "missing_key").count()
+    wh.append_new("waqi_readings", loading.conform_waqi(classified, as_of))
+    classified.unpersist()
+    return attempted
 
 
 def load_openaq_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
