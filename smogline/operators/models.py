@@ -46,44 +46,81 @@ def city_window() -> Window:
     return Window.partitionBy("city").orderBy("reading_date")
 
 
-def _stats_aggregates() -> list[Column]:
-    m = numeric.exact_mean
-    return [
-        m(F.col("aqi"), 1, "decimal(10,1)", int_input=True).alias("avg_aqi"),
-        F.max("aqi").alias("max_aqi"),
-        F.min("aqi").alias("min_aqi"),
-        m(F.col("pm25"), 2, "decimal(12,2)").alias("avg_pm25"),
-        F.max("pm25").alias("max_pm25"),
-        m(F.col("pm10"), 2, "decimal(12,2)").alias("avg_pm10"),
-        m(F.col("no2"), 2, "decimal(12,2)").alias("avg_no2"),
-        m(F.col("o3"), 2, "decimal(12,2)").alias("avg_o3"),
-        m(F.col("latitude"), 6, "decimal(12,6)").alias("city_lat"),
-        m(F.col("longitude"), 6, "decimal(12,6)").alias("city_lon"),
-        F.count(F.lit(1)).alias("reading_count"),
+MEANS = [
+    # (column, places, output type, output name)
+    ("aqi", 1, "decimal(10,1)", "avg_aqi"),
+    ("pm25", 2, "decimal(12,2)", "avg_pm25"),
+    ("pm10", 2, "decimal(12,2)", "avg_pm10"),
+    ("no2", 2, "decimal(12,2)", "avg_no2"),
+    ("o3", 2, "decimal(12,2)", "avg_o3"),
+    ("latitude", 6, "decimal(12,6)", "city_lat"),
+    ("longitude", 6, "decimal(12,6)", "city_lon"),
+]
+# Totals are narrowed before dividing so the quotient keeps 14 or more
+# places; one rounding then gives the exact half-away-from-zero result.
+TOTAL_TYPES = {"aqi": "decimal(24,0)", "latitude": "decimal(26,6)", "longitude": "decimal(26,6)"}
+
+
+def station_day_partials(unified: DataFrame) -> DataFrame:
+    """Readings reduced to one row per (city, day, station, dominant
+    pollutant): counts, sums and extremes only, so the aggregation is a
+    plain hash aggregation with map-side combining, and the set and mode
+    logic downstream sees a few rows per station-day instead of every
+    reading."""
+    aggs = [
+        F.count(F.lit(1)).alias("_n"),
+        F.max("aqi").alias("_max_aqi"),
+        F.min("aqi").alias("_min_aqi"),
+        F.max("pm25").alias("_max_pm25"),
     ]
-
-
-def _station_count() -> Column:
-    # A per-group set holds at most the stations of one city, so it stays
-    # small however many readings the day has, and it avoids the extra
-    # shuffle of a distinct aggregate.
-    return F.size(F.collect_set("station_id")).cast("bigint").alias("station_count")
-
-
-def _dominant() -> Column:
-    # Most frequent non-null value; ties go to the smallest text.
-    return F.mode("dominant_pollutant", deterministic=True).alias("dominant_pollutant")
+    for col, _, _, _ in MEANS:
+        x = F.col(col).cast("decimal(18,0)") if col == "aqi" else F.col(col)
+        aggs += [F.sum(x).alias(f"_s_{col}"), F.count(x).alias(f"_c_{col}")]
+    return unified.groupBy(*DAY_KEY, "station_id", "dominant_pollutant").agg(*aggs)
+
+
+def _pollutant_groups(partials: DataFrame) -> DataFrame:
+    """Partials combined per (city, day, dominant pollutant), keeping the
+    set of stations (bounded by one city's stations)."""
+    aggs = [F.sum("_n").alias("_n"), F.max("_max_aqi").alias("_max_aqi"), F.min("_min_aqi").alias("_min_aqi"),
+            F.max("_max_pm25").alias("_max_pm25"), F.collect_set("station_id").alias("_stations")]
+    for col, _, _, _ in MEANS:
+        aggs += [F.sum(f"_s_{col}").alias(f"_s_{col}"), F.sum(f"_c_{col}").alias(f"_c_{col}")]
+    return partials.groupBy(*DAY_KEY, "dominant_pollutant").agg(*aggs)
+
+
+def _daily_groups(partials: DataFrame) -> DataFrame:
+    """One row per (city, day) from the partials in a single chain of
+    aggregations: exact means, extremes, reading count, distinct stations,
+    and the most frequent non-null dominant pollutant (ties to the smallest
+    text), chosen as the minimum of (-count, text)."""
+    grouped = _pollutant_groups(partials)
+    out = []
+    for col, places, dtype, name in MEANS:
+        total = F.sum(f"_s_{col}").cast(TOTAL_TYPES.get(col, "decimal(24,2)"))
+        out.append(F.round(numeric.exact_quotient(total, F.sum(f"_c_{col}")), places).cast(dtype).alias(name))
+    pollutant = F.col("dominant_pollutant")
+    rank = F.when(pollutant.isNotNull(), F.struct((-F.col("_n")).alias("c"), pollutant.alias("p")))
+    return grouped.groupBy(*DAY_KEY).agg(
+        *out,
+        F.max("_max_aqi").alias("max_aqi"),
+        F.min("_min_aqi").alias("min_aqi"),
+        F.max("_max_pm25").alias("max_pm25"),
+        F.sum("_n").alias("reading_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_stations")))).cast("bigint").alias("station_count"),
+        F.min_by(pollutant, rank).alias("dominant_pollutant"),
+    )
 
 
 def city_daily_stats(unified: DataFrame) -> DataFrame:
     """Per (city, day): AQI mean and extremes, pollutant means, mean
     coordinates and reading count, means exact and rounded once."""
-    return unified.groupBy(*DAY_KEY).agg(*_stats_aggregates()).select(*STATS_COLUMNS)
+    return _daily_groups(station_day_partials(unified)).select(*STATS_COLUMNS)
 
 
 def city_station_count(unified: DataFrame) -> DataFrame:
     """Exact distinct stations per (city, day); equal ids across providers count once."""
-    return unified.groupBy(*DAY_KEY).agg(_station_count())
+    return _daily_groups(station_day_partials(unified)).select(*DAY_KEY, "station_count")
 
 
 def approx_city_station_count(unified: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -95,8 +132,8 @@ def approx_city_station_count(unified: DataFrame, rsd: float = 0.02) -> DataFram
 
 
 def city_dominant_pollutant(unified: DataFrame) -> DataFrame:
-    """Most frequent dominant pollutant per (city, day)."""
-    return unified.groupBy(*DAY_KEY).agg(_dominant())
+    """Most frequent dominant pollutant per (city, day); null when all are null."""
+    return _daily_groups(station_day_partials(unified)).select(*DAY_KEY, "dominant_pollutant")
 
 
 def _rolling_mean(col: str, scale: int, dtype: str) -> Column:
@@ -121,8 +158,9 @@ def rolling_averages(unified: DataFrame) -> DataFrame:
 
 
 def city_daily(unified: DataFrame) -> DataFrame:
-    """The 17-column daily city table, from one aggregation and one window."""
-    daily = unified.groupBy(*DAY_KEY).agg(*_stats_aggregates(), _station_count(), _dominant())
+    """The 17-column daily city table: readings reduced per station-day,
+    then per city-day, then one window."""
+    daily = _daily_groups(station_day_partials(unified))
     return with_rolling_averages(daily).select(*CITY_DAILY_COLUMNS)
 
 
