@@ -1,10 +1,11 @@
 """Daily city table, health-risk mart and anomaly mart.
 
-Readings are first reduced to one row per (city, UTC day) with a partial
-(map-side) aggregation, so a city holding a third of all readings costs one
-partial row per task, not a hot reducer.  The windows then run per city over
-the small city-day table.  Frames count rows, not days: a missing day
-stretches a frame further back.
+Readings are first reduced by a plain hash aggregation (map-side combining)
+to one row per (city, UTC day, station, dominant pollutant) holding counts,
+sums and extremes; a city holding a third of all readings then costs a few
+partial rows per task, not a hot reducer.  Two small aggregations finish
+the city-day rows, and the windows run per city over the city-day table.
+Frames count rows, not days: a missing day stretches a frame further back.
 """
 
 from __future__ import annotations
