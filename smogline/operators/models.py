@@ -80,37 +80,39 @@ def station_day_partials(unified: DataFrame) -> DataFrame:
     return unified.groupBy(*DAY_KEY, "station_id", "dominant_pollutant").agg(*aggs)
 
 
-def _pollutant_groups(partials: DataFrame) -> DataFrame:
-    """Partials combined per (city, day, dominant pollutant), keeping the
-    set of stations (bounded by one city's stations)."""
-    aggs = [F.sum("_n").alias("_n"), F.max("_max_aqi").alias("_max_aqi"), F.min("_min_aqi").alias("_min_aqi"),
-            F.max("_max_pm25").alias("_max_pm25"), F.collect_set("station_id").alias("_stations")]
-    for col, _, _, _ in MEANS:
-        aggs += [F.sum(f"_s_{col}").alias(f"_s_{col}"), F.sum(f"_c_{col}").alias(f"_c_{col}")]
-    return partials.groupBy(*DAY_KEY, "dominant_pollutant").agg(*aggs)
+def _dominant_from_pairs(pairs: Column) -> Column:
+    """Most frequent non-null pollutant from (p, n) pairs, ties to the
+    smallest text: per distinct label the summed count, then the minimum of
+    (-count, label).  A group's pairs number its stations times labels."""
+    labels = F.array_distinct(F.filter(F.transform(pairs, lambda x: x["p"]), lambda p: p.isNotNull()))
+    counted = F.transform(
+        labels,
+        lambda label: F.struct(
+            (-F.aggregate(F.filter(pairs, lambda x: x["p"] == label), F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])).alias("c"),
+            label.alias("p"),
+        ),
+    )
+    return F.array_min(counted)["p"]
 
 
 def _daily_groups(partials: DataFrame) -> DataFrame:
-    """One row per (city, day) from the partials in a single chain of
-    aggregations: exact means, extremes, reading count, distinct stations,
-    and the most frequent non-null dominant pollutant (ties to the smallest
-    text), chosen as the minimum of (-count, text)."""
-    grouped = _pollutant_groups(partials)
+    """One row per (city, day) from the partials in one aggregation: exact
+    means, extremes, reading count, distinct stations, and the most frequent
+    non-null dominant pollutant (ties to the smallest text)."""
     out = []
     for col, places, dtype, name in MEANS:
         total = F.sum(f"_s_{col}").cast(TOTAL_TYPES.get(col, "decimal(24,2)"))
         out.append(F.round(numeric.exact_quotient(total, F.sum(f"_c_{col}")), places).cast(dtype).alias(name))
-    pollutant = F.col("dominant_pollutant")
-    rank = F.when(pollutant.isNotNull(), F.struct((-F.col("_n")).alias("c"), pollutant.alias("p")))
-    return grouped.groupBy(*DAY_KEY).agg(
+    pairs = F.collect_list(F.struct(F.col("dominant_pollutant").alias("p"), F.col("_n").alias("n")))
+    return partials.groupBy(*DAY_KEY).agg(
         *out,
         F.max("_max_aqi").alias("max_aqi"),
         F.min("_min_aqi").alias("min_aqi"),
         F.max("_max_pm25").alias("max_pm25"),
         F.sum("_n").alias("reading_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_stations")))).cast("bigint").alias("station_count"),
-        F.min_by(pollutant, rank).alias("dominant_pollutant"),
-    )
+        F.size(F.collect_set("station_id")).cast("bigint").alias("station_count"),
+        pairs.alias("_pairs"),
+    ).withColumn("dominant_pollutant", _dominant_from_pairs(F.col("_pairs"))).drop("_pairs")
 
 
 def city_daily_stats(unified: DataFrame) -> DataFrame:
