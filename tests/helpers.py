@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 UNIFIED_SCHEMA = (
     "reading_id bigint, city string, station_name string, station_id int, aqi int, dominant_pollutant string, "
     "pm25 decimal(10,2), pm10 decimal(10,2), no2 decimal(10,2), o3 decimal(10,2), co decimal(10,4), so2 decimal(10,2), "
@@ -38,8 +36,4 @@ def col_values(df, name, order="reading_date"):
     return [r[name] for r in df.orderBy(order).select(name).collect()]
 
 
-def single(df, cond):
-    return df.filter(cond).collect()
-
-
-__all__ = ["readings", "daily_series", "dec", "col_values", "single", "F"]
+__all__ = ["readings", "daily_series", "dec", "col_values"]
