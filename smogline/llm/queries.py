@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, token_counts
+from smogline.llm import bpe, simhash, token_counts
 from smogline.llm.common import only, read_table, tokenizer_file
 
 
@@ -32,3 +32,11 @@ def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded_text(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it is in."""
+    docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text")
+    return simhash.near_copy_groups(docs).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    )
