@@ -4,6 +4,7 @@ results, and agreement between two token streams of the same text."""
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_pieces(texts: list[str], chars: int = 1 << 19) -> Iterator[tuple[list[int], list[str]]]:
+    """The texts in portions of about ``chars`` characters, longer ones cut into
+    several pieces; each portion with the index of the text that a piece is from."""
+    owners: list[int] = []
+    pieces: list[str] = []
+    room = chars
+    for k, text in enumerate(texts):
+        for begin in range(0, max(1, len(text)), chars):
+            piece = text[begin : begin + chars]
+            owners.append(k)
+            pieces.append(piece)
+            room -= len(piece)
+            if room <= 0:
+                yield owners, pieces
+                owners, pieces, room = [], [], chars
+    if owners:
+        yield owners, pieces
+
+
 def common_token(left: tuple, right: tuple, low: int, high: int) -> tuple[int, int] | None:
     """A token that two encodings of overlapping text share, with the same id,
     start and end, within positions ``low`` to ``high``: its index in each.

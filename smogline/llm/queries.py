@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, simhash, token_counts
+from smogline.llm import bpe, language, simhash, token_counts
 from smogline.llm.common import only, read_table, tokenizer_file
 
 
@@ -40,3 +40,12 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_copy_groups(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model that learns from two thirds of the labelled ones."""
+    docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text", lang="lang")
+    model = language.learn(docs.where(~language.held_out(F.col("doc_id"))).select("text", "lang"))
+    return docs.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), language.language(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
