@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, language, simhash, token_counts
+from smogline.llm import bpe, decontamination, language, simhash, token_counts
 from smogline.llm.common import only, read_table, tokenizer_file
 
 
@@ -49,3 +49,11 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), language.language(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, and how much of each: one row per match."""
+    docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text")
+    items = only(read_table(spark, tables_dir, "benchmark"), item_id="item_id", text="text")
+    held = docs.select("doc_id", F.explode(decontamination.held_items(F.col("text"), items)).alias("held"))
+    return held.select("doc_id", "held.item_id", "held.containment")
