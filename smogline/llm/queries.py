@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, decontamination, language, simhash, token_counts
+from smogline.llm import bpe, decontamination, html_text, language, simhash, token_counts
 from smogline.llm.common import only, read_table, tokenizer_file
 
 
@@ -57,3 +57,10 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = only(read_table(spark, tables_dir, "benchmark"), item_id="item_id", text="text")
     held = docs.select("doc_id", F.explode(decontamination.held_items(F.col("text"), items)).alias("held"))
     return held.select("doc_id", "held.item_id", "held.containment")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every page, without the page's furniture."""
+    pages = only(read_table(spark, tables_dir, "pages"), page_id="page_id", url="url", html="html")
+    found = pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
