@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, decontamination, html_text, language, simhash, token_counts
+from smogline.llm import bpe, decontamination, html_text, language, simhash, token_counts, warc
 from smogline.llm.common import only, read_table, tokenizer_file
+from smogline.session import shared_workspace
 
 
 def count_tokens(spark: SparkSession, tables_dir: str, model_file: str | None = None, limit: int = 4096) -> DataFrame:
@@ -64,3 +65,17 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = only(read_table(spark, tables_dir, "pages"), page_id="page_id", url="url", html="html")
     found = pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back, and tell what each record holds."""
+    pages = only(read_table(spark, tables_dir, "pages"), page_id="page_id", url="url", html="html")
+    folder = shared_workspace(spark, "archives")
+    warc.write_archives(warc.plan_records(pages), folder)
+    return warc.read_archives(spark, folder).select(
+        warc.page_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
+        "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"),
+    )
