@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, decontamination, html_text, language, simhash, token_counts, warc
+from smogline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, token_counts, warc
 from smogline.llm.common import only, read_table, tokenizer_file
 from smogline.session import shared_workspace
 
@@ -79,3 +79,31 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 24, seed: int = 17) -> DataFrame:
+    """Write all documents to shuffled shards, read them back, and tell where each one is."""
+    docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text")
+    folder = shared_workspace(spark, "shards")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    sharding.write_shards(docs, folder, "doc_id", size, n_shards, seed)
+    placed = sharding.read_shards(spark, folder, docs.schema).select("shard", "slot", "row.*")
+    return placed.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(F.col("doc_id"), n_shards + 1, seed).alias("grown_shard"),
+    )
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it is worth keeping."""
+    docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality.judge(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.col("p_good") >= 0.5)).alias("kept"), "p_good",
+    )
