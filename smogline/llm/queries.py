@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, token_counts, warc
+from smogline.llm import bpe, decontamination, html_text, language, quality, repeated_text, sharding, simhash, token_counts, warc
 from smogline.llm.common import only, read_table, tokenizer_file
 from smogline.session import shared_workspace
 
@@ -107,3 +107,15 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("p_good") >= 0.5)).alias("kept"), "p_good",
     )
+
+
+def cut_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage that occurs more than once in the corpus, and tell what is left of each document."""
+    docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text")
+    return repeated_text.without_repeats(docs).select(
+        "row.doc_id",
+        F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
