@@ -25,8 +25,9 @@ from smogline.llm.suffix_array import suffix_array
 
 SPAN = 200
 GRAM = 50
-# Edges are screened once more, by anchors almost as long as the strings.
-FINE_GRAM = 190
+# Edges are screened once more, by anchors almost as long as the strings: the
+# longer they are, the fewer edges are left for suffix arrays.
+FINE_GRAM = 199
 
 _BLOCK = 1 << 18  # bytes hashed at once
 _BASE = 0x9E3779B97F4A7C15
