@@ -102,17 +102,21 @@ def _confidence(distance: np.ndarray) -> np.ndarray:
 
 def _support_vectors(x: np.ndarray, y: np.ndarray, cost: float = 20.0, steps: int = 400) -> tuple[np.ndarray, float]:
     """A linear machine with squared hinge loss, by accelerated gradient steps;
-    both sides weigh the same, however many texts each has."""
+    both sides weigh the same, however many texts each has.  The steps run on
+    the weights of the texts, of which there are fewer than of sequences."""
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    w = v = np.zeros(x.shape[1] + 1)
-    x = np.hstack([x, np.full((len(x), 1), 0.1)])
-    step = 1 / (1 + 2 * cost * share.max() * np.linalg.norm(x, 2) ** 2)
+    products = (x @ x.T).astype(np.float64) + 0.01  # with a constant of 0.1 in every text
+    largest = np.ones(len(x))
+    for _ in range(20):
+        largest = products @ (largest / np.linalg.norm(largest))
+    step = 1 / (1 + 2.2 * cost * share.max() * np.linalg.norm(largest))
+    w = v = np.zeros(len(x))
     for k in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ v))
-        after = v - step * (v - 2 * cost * x.T @ (share * slack * y))
+        slack = np.maximum(0, 1 - y * (products @ v))
+        after = v - step * (v - 2 * cost * share * slack * y)
         v = after + k / (k + 3) * (after - w)
         w = after
-    return w[:-1], float(w[-1] * 0.1)
+    return x.T @ w, float(0.01 * w.sum())
 
 
 def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -144,7 +148,7 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
         return LanguageModel({}, [], np.zeros((0, BUCKETS + 1)), np.zeros(0))
     x = np.array([np.frombuffer(r.counts, np.float32) for r in rows]).reshape(-1, BUCKETS)
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-5)  # frequent sequences would drown the rest
-    x = x * scale
+    x = (x * scale).astype(np.float32)
     families: dict[str, list[str]] = {}
     for language in sorted(set(languages)):
         families.setdefault(FAMILY_OF.get(language, language), []).append(language)
