@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 # An optional minus sign and digits, with surrounding white space.
 AQI_TEXT_PATTERN = r"^\s*(-?[0-9]+)\s*$"
 # AQI text that lists an active station: digits after any leading minus signs.
-ACTIVE_AQI_PATTERN = r"^-*[0-9]+$"
+ACTIVE_AQI_PATTERN = r"^-*[0-9]+\z"
 # ISO-8601 date and time, optional fraction and offset (none means UTC).
 ISO_INSTANT_PATTERN = (
     r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
     r"\s*(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*$"
 )
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_falsy(col: Column, numeric: bool = False) -> Column:

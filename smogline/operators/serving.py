@@ -136,8 +136,7 @@ def city_stations(raw_waqi: DataFrame, as_of: str, city: str | None = None) -> D
     lowest = newest.withColumn(
         "_n", F.row_number().over(Window.partitionBy("city_key").orderBy("station_id"))
     ).filter(F.col("_n") <= STATIONS_PER_CITY)
-    seconds = now.cast("long") - F.col("reading_time").cast("long")
-    minutes = (seconds / F.lit(60)).cast("bigint")
+    minutes = ((F.unix_micros(now) - F.unix_micros("reading_time")) / F.lit(60_000_000)).cast("bigint")
     name = F.when(F.coalesce(F.col("station_name"), F.lit("")) == "", F.concat(F.lit("Station "), F.col("station_id").cast("string"))).otherwise(F.col("station_name"))
     return lowest.select(
         "city_key",
@@ -152,26 +151,16 @@ def city_stations(raw_waqi: DataFrame, as_of: str, city: str | None = None) -> D
 
 def leaderboard(risk: DataFrame) -> DataFrame:
     """The 10 most polluted and 5 cleanest cities by their newest daily mean.
-    Both boards rank the same one-row-per-city table in one pass; that table
-    holds one row per city, so its global ranking windows stay small."""
+    Each board is an ordered take; only the rows taken are numbered."""
     latest = newest_per_key(risk.filter(F.col("avg_aqi").isNotNull()), ["city"], [F.col("reading_date").desc()])
-    worst_order = Window.orderBy(F.col("avg_aqi").desc(), F.col("city").asc())
-    best_order = Window.orderBy(F.col("avg_aqi").asc(), F.col("city").desc())
-    ranked = latest.withColumns({
-        "_worst": F.row_number().over(worst_order),
-        "_best": F.row_number().over(best_order),
-    }).filter((F.col("_worst") <= WORST_SIZE) | (F.col("_best") <= BEST_SIZE))
-    boards = F.filter(
-        F.array(
-            F.struct(F.lit("worst").alias("board"), F.col("_worst").alias("rank"), (F.col("_worst") <= WORST_SIZE).alias("on")),
-            F.struct(F.lit("best").alias("board"), F.col("_best").alias("rank"), (F.col("_best") <= BEST_SIZE).alias("on")),
-        ),
-        lambda b: b["on"],
-    )
+    aqi, city = F.col("avg_aqi"), F.col("city")
     cols = ["city", "avg_aqi", "aqi_category", "dominant_pollutant", "reading_date", "day_over_day_change"]
-    return ranked.select(F.explode(boards).alias("b"), *cols).select(
-        F.col("b.board").alias("board"), F.col("b.rank").cast("int").alias("rank"), *cols
-    )
+
+    def board(name: str, size: int, order: list[Column]) -> DataFrame:
+        rank = F.row_number().over(Window.orderBy(*order))
+        return latest.orderBy(*order).limit(size).select(F.lit(name).alias("board"), rank.alias("rank"), *cols)
+
+    return board("worst", WORST_SIZE, [aqi.desc(), city.asc()]).union(board("best", BEST_SIZE, [aqi.asc(), city.desc()]))
 
 
 def _one_place_or_zero(c: Column) -> Column:
