@@ -111,6 +111,13 @@ def waqi_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_rows(kept: DataFrame, source: str) -> DataFrame:
+    """Rows with all their keys whose time (second provider) or day (forecasts)
+    can't be read; the loaders leave them out."""
+    column, parse = ("forecast_day", text.parse_day) if source == "forecast" else ("reading_time", text.parse_instant)
+    return kept.filter(parse(F.col(column)).isNull()).withColumn("reason", F.lit(column)).dropDuplicates(["arrival_seq"])
+
+
 def conform_openaq(batch: DataFrame, as_of: str, time_is_text: bool = True) -> DataFrame:
     """Second-provider rows in the raw schema.  AQI is computed from the
     unrounded PM2.5; rows with unreadable times are left out."""

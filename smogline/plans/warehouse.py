@@ -105,19 +105,13 @@ class Warehouse:
         df = self.raw(name)
         return df if df is not None else self.spark.createDataFrame([], RAW_SCHEMAS[name])
 
-    def append_new(self, name: str, conformed: DataFrame, keep: bool = False) -> DataFrame | None:
-        """Insert if absent: append only the rows whose key is not stored.
-        With ``keep``, the appended rows are checkpointed first and returned
-        (recomputing them after the append would find nothing new)."""
+    def append_new(self, name: str, conformed: DataFrame) -> None:
+        """Insert if absent: append only the rows whose key is not stored."""
         conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
         stored = self._raw_days(name, self._batch_days(name, conformed))
         added = loading.added_rows(stored, conformed, RAW_KEYS[name])
-        if keep:
-            self._require_checkpoint_dir()
-            added = added.checkpoint(eager=True)
         _by_day(added, name).write.partitionBy(DAY_PARTITION).mode("append").parquet(self.path("raw", name))
         conformed.unpersist()
-        return added if keep else None
 
     def _require_checkpoint_dir(self) -> None:
         if checkpoint_dir(self.spark) is None:
@@ -141,7 +135,13 @@ class Warehouse:
         conformed.unpersist()
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path("quarantine", name))
+        """Keep rejected rows, one for each arrival_seq, also when a batch is loaded again."""
+        path = self.path("quarantine", name)
+        rows = rows.dropDuplicates(["arrival_seq"])
+        if self._exists(path):
+            known = self.spark.read.schema(rows.schema).parquet(path).select("arrival_seq")
+            rows = rows.join(known, "arrival_seq", "left_anti").select(rows.columns)
+        rows.write.mode("append").parquet(path)
 
     # replaced tables ---------------------------------------------------------
     def replace(self, area: str, name: str, df: DataFrame, reads_itself: bool = True) -> None:
@@ -186,12 +186,14 @@ def load_waqi_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
 
 def load_openaq_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
     kept = loading.keep_required(batch, "openaq")
+    wh.quarantine("openaq_rejects", loading.unreadable_rows(kept, "openaq"))
     wh.append_new("openaq_readings", loading.conform_openaq(kept, as_of))
     return kept.count()
 
 
 def load_forecast_batch(wh: Warehouse, batch: DataFrame, as_of: str) -> int:
     kept = loading.keep_required(batch, "forecast")
+    wh.quarantine("forecast_rejects", loading.unreadable_rows(kept, "forecast"))
     wh.upsert_forecasts(loading.conform_forecasts(kept, as_of))
     return kept.count()
 

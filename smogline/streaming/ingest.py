@@ -48,10 +48,15 @@ def _readings_writer(wh: Warehouse, source: str, refresh_marts: bool):
             wh.quarantine("waqi_rejects", loading.waqi_rejects(classified))
             conformed = loading.conform_waqi(classified, as_of)
         else:
-            conformed = loading.conform_openaq(loading.keep_required(batch, "openaq"), as_of)
-        added = wh.append_new(table, conformed, keep=refresh_marts)
+            kept = loading.keep_required(batch, "openaq")
+            wh.quarantine("openaq_rejects", loading.unreadable_rows(kept, "openaq"))
+            conformed = loading.conform_openaq(kept, as_of)
+        wh.append_new(table, conformed)
         if refresh_marts:
-            touched = added.select(F.trim(F.col("city")).alias("city")).distinct()
+            # Every city of the micro-batch, not only those with new rows: when a
+            # batch runs again after a failure, its rows may be stored already
+            # while the marts still lack them.
+            touched = conformed.select(F.trim(F.col("city")).alias("city")).distinct()
             if not touched.isEmpty():
                 with _MART_LOCK:
                     refresh_cities(wh, touched)
@@ -62,6 +67,7 @@ def _readings_writer(wh: Warehouse, source: str, refresh_marts: bool):
 def _forecast_writer(wh: Warehouse):
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = loading.keep_required(batch, "forecast")
+        wh.quarantine("forecast_rejects", loading.unreadable_rows(kept, "forecast"))
         wh.upsert_forecasts(loading.conform_forecasts(kept, _instant()))
 
     return write
