@@ -24,7 +24,7 @@ from smogline.llm.common import common_token
 LEAF_CHARS = 4_096
 WINDOW_CHARS = 32
 # Distinct words that a worker remembers; beyond it, it forgets and goes on.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordCodec:

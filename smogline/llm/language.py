@@ -32,7 +32,7 @@ UNKNOWN = "und"
 
 BUCKETS = 1 << 13
 # The most labelled texts that training reads for each language.
-TEXTS_PER_LANGUAGE = 600
+TEXTS_PER_LANGUAGE = 250
 
 # Digits, punctuation and white space all count as a gap between words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -146,7 +146,8 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     languages = np.array([r.lang for r in rows], object)
     if not rows:
         return LanguageModel({}, [], np.zeros((0, BUCKETS + 1)), np.zeros(0))
-    x = np.array([np.frombuffer(r.counts, np.float32) for r in rows]).reshape(-1, BUCKETS)
+    x = np.frombuffer(b"".join(r.counts for r in rows), np.float32).reshape(-1, BUCKETS)
+    del rows
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-5)  # frequent sequences would drown the rest
     x = (x * scale).astype(np.float32)
     families: dict[str, list[str]] = {}
