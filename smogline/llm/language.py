@@ -146,10 +146,11 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     languages = np.array([r.lang for r in rows], object)
     if not rows:
         return LanguageModel({}, [], np.zeros((0, BUCKETS + 1)), np.zeros(0))
-    x = np.frombuffer(b"".join(r.counts for r in rows), np.float32).reshape(-1, BUCKETS)
-    del rows
+    x = np.empty((len(rows), BUCKETS), np.float32)
+    for k in reversed(range(len(rows))):  # one copy of the sample at a time
+        x[k] = np.frombuffer(rows.pop().counts, np.float32)
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-5)  # frequent sequences would drown the rest
-    x = (x * scale).astype(np.float32)
+    x *= scale
     families: dict[str, list[str]] = {}
     for language in sorted(set(languages)):
         families.setdefault(FAMILY_OF.get(language, language), []).append(language)
@@ -158,7 +159,7 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     weights, offsets = np.zeros((len(tasks), BUCKETS + 1), np.float32), np.zeros(len(tasks))
     for k, (first, second) in enumerate(tasks):
         ours = np.isin(languages, families[first] if second is None else [first])
-        rows_used = ours | (True if second is None else languages == second)
+        rows_used = slice(None) if second is None else ours | (languages == second)
         w, offsets[k] = _support_vectors(x[rows_used], np.where(ours[rows_used], 1.0, -1.0))
         weights[k, :BUCKETS] = w * scale
     return LanguageModel(families, tasks, weights, offsets)
