@@ -8,6 +8,8 @@ Neighbouring strings with one anchor make a segment.  Segments are compared wher
 their anchors meet: equal ones are repeats as a whole, and segments whose anchor
 no other has are not.  What is left, segments at the edges of repeated passages,
 is sorted by suffix arrays; strings that are equal lie side by side in them.
+An anchor with very many edges, as a passage has that thousands of texts quote,
+isn't gathered in one task: the strings of its edges are counted by their digests.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ GRAM = 50
 # Edges are screened once more, by anchors almost as long as the strings: the
 # longer they are, the fewer edges are left for suffix arrays.
 FINE_GRAM = 199
+# The most edges of one anchor that one suffix array compares.
+CROWD = 1_000
 
 _BLOCK = 1 << 18  # bytes hashed at once
 _BASE = 0x9E3779B97F4A7C15
@@ -141,7 +145,7 @@ def _keyed(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(whole.alias("row"), data.alias("data")).withColumns({"key": F.xxhash64(F.col("row")), "text_key": F.xxhash64(F.lit(1), "data")})
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
+def repeated_ranges(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(key, text_key, begin, end) of byte ranges that repeat, from texts (key, text_key, data)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +162,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     # An edge is compared with the edges that share its anchor; of equal ones, one will do.
     one = found.where("edge").groupBy("anchor", "content").agg(F.min(F.struct(*_KEY, "begin", "last", "repeated")).alias("one"))
-    asked = one.select("anchor", "one.*").groupBy(*_KEY).agg(F.collect_list(F.struct("anchor", "begin", "last", "repeated")).alias("asked"))
+    crowded = one.groupBy("anchor").count().where(F.col("count") > crowd)
 
     @F.arrow_udf("binary")
     def packed(data: pa.Array) -> pa.Array:
@@ -167,21 +171,28 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
         return pa.array([pack(d) for d in data.to_pylist()], pa.binary())
 
-    def show(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import zstandard
+    small = texts.select(*_KEY, packed("data").alias("data"))
 
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            rows = []
-            for key, text_key, data, asked in batch.itertuples(index=False):
-                data = unpack(data)
-                rows += [(key, text_key, a["begin"], a["anchor"], a["repeated"], data[a["begin"] : a["last"] + SPAN]) for a in asked]
-            yield pd.DataFrame(rows, columns=[*_KEY, "begin", "anchor", "repeated", "context"])
+    def shown(edges: DataFrame) -> DataFrame:
+        """The bytes of each edge: all its strings, one starting after the other."""
+
+        def show(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            import zstandard
+
+            unpack = zstandard.ZstdDecompressor().decompress
+            for batch in batches:
+                rows = []
+                for key, text_key, data, asked in batch.itertuples(index=False):
+                    data = unpack(data)
+                    rows += [(key, text_key, a["begin"], a["anchor"], a["repeated"], data[a["begin"] : a["last"] + SPAN]) for a in asked]
+                yield pd.DataFrame(rows, columns=[*_KEY, "begin", "anchor", "repeated", "context"])
 
-    # Equal rows have the same bytes; one of them shows the context.
-    small = texts.select(*_KEY, packed("data").alias("data")).join(asked.hint("shuffle_hash"), _KEY)
-    contexts = small.mapInPandas(show, "key long, text_key long, begin long, anchor long, repeated boolean, context binary")
-    contexts = contexts.dropDuplicates([*_KEY, "begin", "anchor"]).repartition("anchor").sortWithinPartitions("anchor")
+        asked = edges.select("anchor", "one.*").groupBy(*_KEY).agg(F.collect_list(F.struct("anchor", "begin", "last", "repeated")).alias("asked"))
+        contexts = small.join(asked.hint("shuffle_hash"), _KEY)
+        contexts = contexts.mapInPandas(show, "key long, text_key long, begin long, anchor long, repeated boolean, context binary")
+        return contexts.dropDuplicates([*_KEY, "begin", "anchor"])  # equal rows have the same bytes; one of them shows the context
+
+    contexts = shown(one.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -197,7 +208,25 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
             yield _ranges(pd.concat(waiting))
 
     edges = contexts.mapInPandas(compare, "key long, text_key long, begin long, end long")
-    return found.where("repeated").select(*_KEY, "begin", (F.col("last") + SPAN).alias("end")).union(edges)
+    ranges = found.where("repeated").select(*_KEY, "begin", (F.col("last") + SPAN).alias("end")).union(edges)
+    if crowded.isEmpty():
+        return ranges
+    strings = stored(shown(one.join(crowded, "anchor", "left_semi")).mapInPandas(_digests, "key long, text_key long, begin long, repeated boolean, digest binary"), "strings")
+    again = strings.groupBy("digest").count().where("count > 1")
+    counted = strings.where("not repeated").join(again, "digest", "left_semi")
+    return ranges.union(counted.select(*_KEY, "begin", (F.col("begin") + SPAN).alias("end")))
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each string of the contexts, as a digest."""
+    from xxhash import xxh3_128_digest
+
+    for batch in batches:
+        sizes = batch["context"].str.len() - SPAN + 1
+        strings = batch[[*_KEY, "begin", "repeated"]].loc[batch.index.repeat(sizes)]
+        strings["begin"] += np.concatenate([np.arange(n) for n in sizes]) if len(sizes) else 0
+        strings["digest"] = [xxh3_128_digest(c[k : k + SPAN]) for c, n in zip(batch["context"], sizes) for k in range(n)]
+        yield strings
 
 
 def _ranges(contexts: pd.DataFrame) -> pd.DataFrame:
@@ -222,14 +251,14 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
     """(row, kept, n_removed, n_spans) for each row of docs: the row as it was,
     the bytes left of its text, how many were removed and in how many runs.
 
     Equal rows repeat one another.  A text shorter than SPAN bytes, an empty or
     a null one is left as it is (null as no bytes)."""
     keyed = _keyed(docs, text)
-    ranges = repeated_ranges(keyed).groupBy(*_KEY).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    ranges = repeated_ranges(keyed, crowd).groupBy(*_KEY).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
 
     @F.arrow_udf("struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     def cut(data: pa.Array, ranges: pa.Array) -> pa.Array:
