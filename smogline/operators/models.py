@@ -80,39 +80,31 @@ def station_day_partials(unified: DataFrame) -> DataFrame:
     return unified.groupBy(*DAY_KEY, "station_id", "dominant_pollutant").agg(*aggs)
 
 
-def _dominant_from_pairs(pairs: Column) -> Column:
-    """Most frequent non-null pollutant from (p, n) pairs, ties to the
-    smallest text: per distinct label the summed count, then the minimum of
-    (-count, label).  A group's pairs number its stations times labels."""
-    labels = F.array_distinct(F.filter(F.transform(pairs, lambda x: x["p"]), lambda p: p.isNotNull()))
-    counted = F.transform(
-        labels,
-        lambda label: F.struct(
-            (-F.aggregate(F.filter(pairs, lambda x: x["p"] == label), F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])).alias("c"),
-            label.alias("p"),
-        ),
-    )
-    return F.array_min(counted)["p"]
-
-
 def _daily_groups(partials: DataFrame) -> DataFrame:
-    """One row per (city, day) from the partials in one aggregation: exact
-    means, extremes, reading count, distinct stations, and the most frequent
-    non-null dominant pollutant (ties to the smallest text)."""
+    """One row per (city, day) from the partials: exact means, extremes,
+    reading count and distinct stations.  Spark counts distinct stations by
+    grouping on the station first, so a large city's stations are spread."""
     out = []
     for col, places, dtype, name in MEANS:
         total = F.sum(f"_s_{col}").cast(TOTAL_TYPES.get(col, "decimal(24,2)"))
         out.append(F.round(numeric.exact_quotient(total, F.sum(f"_c_{col}")), places).cast(dtype).alias(name))
-    pairs = F.collect_list(F.struct(F.col("dominant_pollutant").alias("p"), F.col("_n").alias("n")))
     return partials.groupBy(*DAY_KEY).agg(
         *out,
         F.max("_max_aqi").alias("max_aqi"),
         F.min("_min_aqi").alias("min_aqi"),
         F.max("_max_pm25").alias("max_pm25"),
         F.sum("_n").alias("reading_count"),
-        F.size(F.collect_set("station_id")).cast("bigint").alias("station_count"),
-        pairs.alias("_pairs"),
-    ).withColumn("dominant_pollutant", _dominant_from_pairs(F.col("_pairs"))).drop("_pairs")
+        F.count_distinct("station_id").alias("station_count"),
+    )
+
+
+def _dominant_groups(partials: DataFrame) -> DataFrame:
+    """The most frequent non-null dominant pollutant of each (city, day), ties
+    to the smallest text: counted per pollutant, then the first of the few
+    counts; null when all are null."""
+    counted = partials.groupBy(*DAY_KEY, "dominant_pollutant").agg(F.sum("_n").alias("_n"))
+    first = F.min(F.when(F.col("dominant_pollutant").isNotNull(), F.struct(-F.col("_n"), "dominant_pollutant")))
+    return counted.groupBy(*DAY_KEY).agg(first.alias("_first")).select(*DAY_KEY, F.col("_first.dominant_pollutant"))
 
 
 def city_daily_stats(unified: DataFrame) -> DataFrame:
@@ -136,7 +128,7 @@ def approx_city_station_count(unified: DataFrame, rsd: float = 0.02) -> DataFram
 
 def city_dominant_pollutant(unified: DataFrame) -> DataFrame:
     """Most frequent dominant pollutant per (city, day); null when all are null."""
-    return _daily_groups(station_day_partials(unified)).select(*DAY_KEY, "dominant_pollutant")
+    return _dominant_groups(station_day_partials(unified))
 
 
 def _rolling_mean(col: str, scale: int, dtype: str) -> Column:
@@ -163,7 +155,10 @@ def rolling_averages(unified: DataFrame) -> DataFrame:
 def city_daily(unified: DataFrame) -> DataFrame:
     """The 17-column daily city table: readings reduced per station-day,
     then per city-day, then one window."""
-    daily = _daily_groups(station_day_partials(unified))
+    partials = station_day_partials(unified)
+    dominant = _dominant_groups(partials).withColumnsRenamed({"city": "_city", "reading_date": "_date"})
+    same_day = F.col("city").eqNullSafe(F.col("_city")) & F.col("reading_date").eqNullSafe(F.col("_date"))
+    daily = _daily_groups(partials).join(dominant, same_day)
     return with_rolling_averages(daily).select(*CITY_DAILY_COLUMNS)
 
 

@@ -26,3 +26,8 @@ def test_scan_prunes_and_pushes(spark, sf_dir):
     plan = plan_text(jobs.recent_weather(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(station_id), Not(EqualTo(station_id,0))" in plan
     assert "dominant_pollutant" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_daily_table_gathers_no_arrays(spark, sf_dir):
+    plan = plan_text(jobs.city_daily(spark, sf_dir))
+    assert "collect_list" not in plan and "collect_set" not in plan
