@@ -331,22 +331,14 @@ def end_to_end_refresh(wh: Warehouse, waqi: DataFrame, openaq: DataFrame, foreca
 
 def scheduled_refresh(wh: Warehouse, openaq: DataFrame, as_of: str, raise_on_failure: bool = False) -> DataFrame:
     """The six-hourly run.  Cities are loaded together in one job (rows never
-    throw, and a city's rows only ever touch its own keys); should that job
-    fail, each city is retried on its own so one bad city blocks no other.
+    throw, and a city's rows only ever touch its own keys); if that job fails,
+    the run fails and can be repeated, since loads add nothing twice.
     Strict validation follows: any failed check stops the run before the
     layers are rebuilt (raising with ``raise_on_failure``).  Returns the rows
     attempted per city."""
     attempted = loading.rows_attempted(openaq, "openaq", by_city=True)
     attempted = attempted.checkpoint(eager=True) if checkpoint_dir(wh.spark) else attempted.cache()
-    try:
-        load_openaq_batch(wh, openaq, as_of)
-    except Exception:
-        log.exception("loading all cities together failed; loading city by city")
-        for row in openaq.select("city").distinct().collect():
-            try:
-                load_openaq_batch(wh, openaq.filter(F.col("city") == F.lit(row["city"])), as_of)
-            except Exception:
-                log.exception("loading city %r failed; other cities continue", row["city"])
+    load_openaq_batch(wh, openaq, as_of)
     validation = _settle(quality.validate_openaq(wh.raw_or_empty("openaq_readings"), as_of))
     failed = _warn_failures(validation)
     if failed:
