@@ -82,6 +82,13 @@ def near(a: np.ndarray, b: np.ndarray, to_pivots: np.ndarray, prints: np.ndarray
     return at[np.bitwise_count(prints[a[at]] ^ prints[b[at]]) <= bits]
 
 
+def _roots(label: np.ndarray) -> np.ndarray:
+    """Where each row's label leads to in the end."""
+    while (label[label] != label).any():
+        label = label[label]
+    return label
+
+
 def _link_runs(keys: np.ndarray, prints: np.ndarray, bits: int) -> pd.DataFrame:
     """Within each run of equal keys, link what is near.  A run's links lead to
     the smallest index of each local group, so they never outnumber its rows."""
@@ -100,15 +107,14 @@ def _link_runs(keys: np.ndarray, prints: np.ndarray, bits: int) -> pd.DataFrame:
         linked = near(a, b, to_pivots, prints, bits)
         a, b = a[linked], b[linked]
         while len(a):
-            low = np.minimum(label[a], label[b])
-            np.minimum.at(label, label[a], low)
-            np.minimum.at(label, label[b], low)
-            label = label[label]
+            # Labels are roots here, and only roots get a new label: any other
+            # row's label is all that ties it to its group.
+            one, other = label[a], label[b]
+            np.minimum.at(label, np.maximum(one, other), np.minimum(one, other))
+            label = _roots(label)
             apart = label[a] != label[b]
             a, b = a[apart], b[apart]
         begin = end
-    while (label[label] != label).any():
-        label = label[label]
     moved = np.flatnonzero(label != np.arange(n))
     return pd.DataFrame({"a": prints[moved].view(np.int64), "b": prints[label[moved]].view(np.int64)})
 

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from smogline.llm import simhash
 from smogline.llm.common import text_session
 from smogline.llm.components import components
 from smogline.llm.simhash import fingerprints, near_copy_groups, near_links
@@ -57,6 +60,24 @@ def test_links_join_exactly_the_near_ones(spark):
     assert plain_groups(found, nodes) == plain_groups(want, nodes)
 
 
+@pytest.mark.parametrize("pairs", [7, 60, 2_000_000])
+def test_chains_in_one_run_stay_whole_in_any_row_order(monkeypatch, pairs):
+    monkeypatch.setattr(simhash, "_PAIRS", pairs)
+    r = random.Random(5)
+    for _ in range(60):
+        prints = set()
+        for length in (5, 60):
+            at = r.getrandbits(64)
+            for _ in range(length):
+                prints.add(at)
+                at ^= sum(1 << b for b in r.sample(range(64), 4))
+        prints = r.sample(sorted(prints), len(prints))
+        links = simhash._link_runs(np.zeros(len(prints), np.int64), np.array(prints, np.uint64), 4)
+        found = zip(links["a"].to_numpy().view(np.uint64).tolist(), links["b"].to_numpy().view(np.uint64).tolist())
+        want = [(p, q) for i, p in enumerate(prints) for q in prints[:i] if (p ^ q).bit_count() <= 4]
+        assert plain_groups(found, prints) == plain_groups(want, prints)
+
+
 def test_components(spark):
     r = random.Random(3)
     path = [(i, i + 1) for i in range(40)]
