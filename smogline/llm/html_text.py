@@ -27,8 +27,9 @@ _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold main text.
-FURNITURE = frozenset("nav header footer aside form button select dialog menu head".split())
-# Words in an element's class, id or role that mark menus, notices, adverts and comments.
+FURNITURE = frozenset("nav header footer aside button select dialog menu".split())
+# Words in an element's class, id or role that mark menus, notices, adverts and
+# comments.
 FURNITURE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|contentinfo|copyright|disqus|footer|header|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|notification|pagination|popup|promo\w*|related|replies|search|share|sharing|"
@@ -42,32 +43,26 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fo
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "mark", "parts", "chars", "links", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Node | None, mark: str = ""):
+        self.tag, self.parent, self.mark = tag, parent, mark
         self.parts: list[Node | str] = []
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 def parse(source: str) -> Node:
-    """The page's tree without furniture, scripts, styles and comments."""
+    """The page's tree without scripts, styles and comments.  What may be
+    furniture has a mark: the word in its names, or its tag."""
     root = here = Node("body", None)
-    at, skipped = 0, []  # the open elements inside a skipped one
+    at = 0
     for m in _TOKEN.finditer(source):
-        if m.start() > at and not skipped:
+        if m.start() > at:
             here.parts.append(source[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag or tag in ("html", "body"):
-            continue
-        if skipped:
-            if not m[2]:
-                if tag not in VOID and not m[4].endswith("/"):
-                    skipped.append(tag)
-            elif tag in skipped:
-                del skipped[len(skipped) - 1 - skipped[::-1].index(tag) :]
+        if not tag or tag in ("html", "head", "body"):
             continue
         if m[2]:
             here = _close(here, (tag,), frozenset())
@@ -79,14 +74,14 @@ def parse(source: str) -> Node:
         if tag in VOID:
             here.parts.append(Node(tag, here))
             continue
-        named = m[4] and tag not in ("article", "main") and any(FURNITURE_WORDS.search(n[0] or n[1] or n[2]) for n in _NAMED.findall(m[4]))
-        if tag in FURNITURE or named:
-            skipped.append(tag)
-            continue
-        node = Node(tag, here)
+        mark = tag if tag in FURNITURE or tag == "form" else ""
+        if m[4] and not mark and tag not in ("article", "main"):
+            words = (FURNITURE_WORDS.search(n[0] or n[1] or n[2]) for n in _NAMED.findall(m[4]))
+            mark = next((w[0].strip(" \t\r\n\f_-").lower() for w in words if w), "")
+        node = Node(tag, here, mark)
         here.parts.append(node)
         here = node
-    if at < len(source) and not skipped:
+    if at < len(source):
         here.parts.append(source[at:])
     return root
 
@@ -103,6 +98,14 @@ def _close(here: Node, tags: tuple[str, ...], within: frozenset) -> Node:
     return here
 
 
+def drop_furniture(root: Node) -> None:
+    """Take marked elements out of the tree."""
+    kept = [root]
+    for node in kept:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.mark]
+        kept.extend(p for p in node.parts if isinstance(p, Node))
+
+
 def _in_order(root: Node) -> list[Node]:
     """Every element after its parent."""
     found = [root]
@@ -190,7 +193,11 @@ def blocks(node: Node) -> list[str]:
 
 def main_text(source: str | None) -> str:
     """Empty for a null page and for one without text."""
-    return " ".join(b for node in main_nodes(parse(source)) for b in blocks(node)) if source else ""
+    if not source:
+        return ""
+    root = parse(source)
+    drop_furniture(root)
+    return " ".join(b for node in main_nodes(root) for b in blocks(node))
 
 
 def extracted(page: Column) -> Column:

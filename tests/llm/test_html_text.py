@@ -25,6 +25,8 @@ PAGES = {
     "unclosed tags": (f"<body><article><h1>Title</h1><p><b>{LONG}<br><p>{LONG}<ul><li>one<li>two</ul></article><footer>x", f"Title {PLAIN} {PLAIN} one two"),
     "unclosed comment": (f"<p>{LONG}</p><!-- never ends <p>x</p>", PLAIN),
     "no markup": ("just  text\n&lt;here&gt; &#233;", "just text <here> é"),
+    "comments longer than the article": (f"<article><p>{LONG}</p></article><div class=comments>{f'<div class=comment><p>{LONG}</p></div>' * 9}</div>", PLAIN),
+    "furniture without end tags": (f"<head><title>T</title><body><div><p class=ad>Buy<p>{LONG}</p></div><div><ul><li class=share>Share<li>one</ul><p>{LONG}</p></div>", f"{PLAIN} one {PLAIN}"),
     "nothing": ("<html><body></body></html>", ""),
     "only a menu": ("<nav>menu</nav>", ""),
 }
