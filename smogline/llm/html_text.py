@@ -29,7 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 # Elements that never hold main text.
 FURNITURE = frozenset("nav header footer aside button select dialog menu".split())
 # Words in an element's class, id or role that mark menus, notices, adverts and
-# comments.
+# comments.  Layouts use them too, for elements around the whole page.
 FURNITURE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|contentinfo|copyright|disqus|footer|header|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|notification|pagination|popup|promo\w*|related|replies|search|share|sharing|"
@@ -99,10 +99,33 @@ def _close(here: Node, tags: tuple[str, ...], within: frozenset) -> Node:
 
 
 def drop_furniture(root: Node) -> None:
-    """Take marked elements out of the tree."""
+    """Take marked elements out of the tree, except those around the main text.
+
+    Unlinked text counts for the innermost marked element that holds it, or for
+    the page.  The one with most text holds the main text; each mark around a
+    text makes it count a quarter, as comments can be longer than an article.
+    Elements with the same mark, as deep in others, are parts of the same layout."""
+    chars, depth, outer = {root: 0}, {root: 0}, {}
+    waiting = [(root, root)]
+    for node, holder in waiting:
+        for part in node.parts:
+            if isinstance(part, str):
+                chars[holder] += len("".join(part.split()))
+            elif part.tag in FURNITURE or part.tag == "a":
+                continue
+            elif part.mark:
+                chars[part], depth[part], outer[part] = 0, depth[holder] + 1, holder
+                waiting.append((part, part))
+            else:
+                waiting.append((part, holder))
+    node = max((n for n in chars if chars[n]), key=lambda n: math.log(chars[n]) - depth[n] * math.log(4), default=root)
+    layout = set()
+    while node is not root:
+        layout.add((depth[node], node.mark))
+        node = outer[node]
     kept = [root]
     for node in kept:
-        node.parts = [p for p in node.parts if isinstance(p, str) or not p.mark]
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.mark or (depth.get(p), p.mark) in layout]
         kept.extend(p for p in node.parts if isinstance(p, Node))
 
 

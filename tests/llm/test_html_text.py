@@ -25,6 +25,16 @@ PAGES = {
     "unclosed tags": (f"<body><article><h1>Title</h1><p><b>{LONG}<br><p>{LONG}<ul><li>one<li>two</ul></article><footer>x", f"Title {PLAIN} {PLAIN} one two"),
     "unclosed comment": (f"<p>{LONG}</p><!-- never ends <p>x</p>", PLAIN),
     "no markup": ("just  text\n&lt;here&gt; &#233;", "just text <here> é"),
+    "layout named like furniture": (
+        f"<div class='site has-sidebar'><div id=header-fixed><a href=/>Home</a></div><div class='content with-menu'><p>{LONG}</p><p>{LONG}</p></div>"
+        "<div class=sidebar><p>Other things to read.</p></div><div class=comments><p>Nice.</p></div></div>",
+        f"{PLAIN} {PLAIN}",
+    ),
+    "form around the page": (
+        f"<body><form id=page><nav><a href=/>Home</a></nav><div><p>{LONG}</p><p>{LONG}</p></div><div class=search>Find</div></form></body>",
+        f"{PLAIN} {PLAIN}",
+    ),
+    "text in several widgets": (f"<div><div class='text widget'><p>{LONG}</p></div><div class='text widget'><p>{LONG}</p></div></div>", f"{PLAIN} {PLAIN}"),
     "comments longer than the article": (f"<article><p>{LONG}</p></article><div class=comments>{f'<div class=comment><p>{LONG}</p></div>' * 9}</div>", PLAIN),
     "furniture without end tags": (f"<head><title>T</title><body><div><p class=ad>Buy<p>{LONG}</p></div><div><ul><li class=share>Share<li>one</ul><p>{LONG}</p></div>", f"{PLAIN} one {PLAIN}"),
     "nothing": ("<html><body></body></html>", ""),
