@@ -19,6 +19,8 @@ def readable_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     text_session(spark)
     known = only(docs, text="text", lang="lang", doc_id="doc_id").where(~language.held_out(F.col("doc_id")))
     model = language.learn(known.select("text", "lang"))
+    if not model.families:  # no document teaches any language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 

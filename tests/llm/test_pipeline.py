@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from smogline.llm.common import stored
@@ -46,6 +47,12 @@ def test_stages(spark, folder):
     assert ids["benchmark items"] == ids["encoding"] == [k for k in ids["near copies"] if k != 11]
 
 
+def test_documents_without_any_language_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.readable_language(spark, docs, folder).collect()
+    assert len(kept) == 16 and {r.lang for r in kept} == {None}
+
+
 def test_run_and_no_documents(spark, folder, tmp_path):
     assert pipeline.run(spark, folder).count() == 12
     docs = spark.read.parquet(f"{folder}/documents.parquet")
