@@ -15,13 +15,14 @@ from smogline.llm.common import only, read_table, stored, text_session, tokenize
 
 
 def readable_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; a null text or one without a letter goes."""
+    """Documents whose text has a letter.  One without a language gets the
+    predicted one; it stays null if no document teaches any language."""
     text_session(spark)
     known = only(docs, text="text", lang="lang", doc_id="doc_id").where(~language.held_out(F.col("doc_id")))
     model = language.learn(known.select("text", "lang"))
-    if not model.families:  # no document teaches any language
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.language(F.col("text"), model)["lang"] != language.UNKNOWN)
+    predicted = language.language(F.col("text"), model)["lang"]
+    lang = F.coalesce("lang", F.when(predicted != language.UNKNOWN, predicted))
+    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", lang)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

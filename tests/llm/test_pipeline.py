@@ -53,6 +53,14 @@ def test_documents_without_any_language_stay(spark, folder):
     assert len(kept) == 16 and {r.lang for r in kept} == {None}
 
 
+def test_missing_language_is_predicted(spark, folder):
+    texts = {"en": "the cat and the dog ", "fr": "le chat et le chien "}
+    rows = [(k, texts[lang] * 3 + str(k), lang, "s", 1, "x", 1) for lang in texts for k in range(12)]
+    rows += [(100 + k, text * 2, None, "s", 1, "x", 1) for k, text in enumerate(texts.values())] + [(200, texts["fr"], "en", "s", 1, "x", 1)]
+    kept = pipeline.readable_language(spark, spark.createDataFrame(rows, SCHEMA), folder).where("doc_id >= 100").collect()
+    assert {r.doc_id: r.lang for r in kept} == {100: "en", 101: "fr", 200: "en"}
+
+
 def test_run_and_no_documents(spark, folder, tmp_path):
     assert pipeline.run(spark, folder).count() == 12
     docs = spark.read.parquet(f"{folder}/documents.parquet")
