@@ -26,12 +26,16 @@ def readable_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; of equal
-    rows, one.  A document without an id stays."""
+    """Of each group of near copies, the row with the smallest id; rows without
+    an id come last, and a digest of the whole row decides between equal ids.
+    Of equal rows, one stays."""
     text_session(spark)
-    groups = simhash.near_copy_groups(only(docs, doc_id="doc_id", text="text"))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.distinct().join(copies, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.withColumn("key", F.sha2(F.to_json("row"), 256))
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "key")
+    groups = simhash.near_copy_groups(rows.select(place.alias("doc_id"), F.col("row.text").alias("text")))
+    copies = groups.where("doc_id.key <> component_id.key").select("doc_id.key").distinct()
+    return rows.dropDuplicates(["key"]).join(copies, "key", "left_anti").select("row.*")
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

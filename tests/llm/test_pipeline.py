@@ -61,6 +61,14 @@ def test_missing_language_is_predicted(spark, folder):
     assert {r.doc_id: r.lang for r in kept} == {100: "en", 101: "fr", 200: "en"}
 
 
+def test_near_copies_with_repeated_or_missing_ids(spark, folder, say):
+    copied, other, within, nameless = (say(300) for _ in range(4))
+    texts = [(1, copied), (2, copied + " end"), (2, other), (3, within), (3, within + " end"), (None, nameless), (None, nameless + " end"), (None, copied), (2, other)]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t), None, 1) for k, t in texts], SCHEMA)
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in pipeline.one_of_near_copies(spark, docs, folder).collect()]
+    assert sorted(kept, key=str) == sorted([(1, copied), (2, other), (3, within), (None, nameless)], key=str)
+
+
 def test_run_and_no_documents(spark, folder, tmp_path):
     assert pipeline.run(spark, folder).count() == 12
     docs = spark.read.parquet(f"{folder}/documents.parquet")
