@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENT_BYTES = 32_768
@@ -35,11 +35,12 @@ def payload_digest(payload: Column) -> Column:
 
 
 def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages (page_id, url, html) with ``payload``, its ``digest`` and
-    ``refers_to``: for a payload of ``least_bytes`` or more that several pages
+    """Pages (page_id, url, html) with ``payload``, its ``digest``, ``copy``, which
+    numbers rows of the same id and payload from 1, and ``refers_to``: for a payload of ``least_bytes`` or more that several pages
     have, the largest of their ids; null on that page itself.  A null page is empty."""
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", payload_digest(F.col("payload")))
+    pages = pages.withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
     first = pages.groupBy("digest").agg(F.max("page_id").alias("first"))
     again = (F.octet_length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     return pages.join(first, "digest").withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
@@ -55,9 +56,10 @@ def _chunked(payload: bytes) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> list[bytes]:
-    """The records of one page, without the empty lines between records."""
-    name = f"<{_PAGE}{'' if page_id is None else page_id}:{digest}>"
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, copy: int = 1) -> list[bytes]:
+    """The records of one page, without the empty lines between records.  Each
+    ``copy`` of a page has its own identifier; others refer to the first."""
+    name = f"<{_PAGE}{'' if page_id is None else page_id}:{digest}{'' if copy == 1 else f':copy-{copy}'}>"
     uri = None if url is None else " ".join(url.split())
     common = {"WARC-Target-URI": uri, "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
@@ -83,7 +85,7 @@ def write_archives(planned: DataFrame, path: str) -> None:
     def records(*columns: pa.Array) -> pa.Array:
         return pa.array([page_records(*row) for row in zip(*[c.to_pylist() for c in columns])], pa.list_(pa.binary()))
 
-    rows = planned.select(F.explode(records("page_id", "url", "payload", "digest", "refers_to")).alias("record"))
+    rows = planned.select(F.explode(records("page_id", "url", "payload", "digest", "refers_to", "copy")).alias("record"))
     # Records end in two empty lines, which the writer puts between its rows.
     rows.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 

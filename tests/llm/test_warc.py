@@ -36,6 +36,20 @@ def test_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, folder + "-none").collect() == []
 
 
+def test_repeated_pages_of_several_segments_all_come_back(spark, tmp_path):
+    text_session(spark)
+    long = "x" * (3 * warc.SEGMENT_BYTES)
+    rows = [(1, "u", long)] * 3 + [(None, "u", long + "y"), (None, "v", long + "y"), (2, "u", long), (3, "u", "short"), (3, "u", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = queries.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted((x.page_id or 0, x.payload_bytes) for x in got) == sorted((i or 0, len(h)) for i, _, h in rows)
+    planned = warc.plan_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    warc.write_archives(planned, str(tmp_path / "archives"))
+    back = warc.read_archives(spark, str(tmp_path / "archives")).collect()
+    assert len({x.record_id for x in back}) == len(rows)
+    assert {x.refers_to for x in back} - {None} <= {x.record_id for x in back}
+
+
 def test_missing_segment_and_broken_files(spark, tmp_path):
     text_session(spark)
     records = warc.page_records(1, "u", b"x" * 100_000, "D", None)
