@@ -3,10 +3,12 @@ operator and returns one row per document, page or match."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import bpe, decontamination, html_text, language, quality, repeated_text, sharding, simhash, token_counts, warc
+from smogline.llm import bpe, clustering, decontamination, html_text, language, quality, repeated_text, sharding, simhash, token_counts, warc
 from smogline.llm.common import only, read_table, tokenizer_file
 from smogline.session import shared_workspace
 
@@ -119,3 +121,21 @@ def cut_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str, n_components: int = 64, scale: float = 256,
+                       n_clusters: int = 40, rounds: int = 5, seed: int = 2) -> DataFrame:
+    """Cluster of every embedding, how far it lies from the centroid, and how
+    tight its cluster and all clusters are.  The first centroids are the
+    embeddings whose seeded ids have the smallest digests."""
+    rows = only(read_table(spark, tables_dir, "embeddings"), vec_id="vec_id", embedding="embedding")
+    vectors = rows.select("vec_id", clustering.whole_numbers(F.col("embedding"), scale, n_components).alias("x")).where("x is not null")
+    drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    start = vectors.orderBy(drawn.asc_nulls_last(), "x").limit(n_clusters).select("x")
+    found, centroids = clustering.cluster(vectors, start, rounds)
+    # One row for each cluster.
+    sums = found.groupBy("cluster").agg(F.sum("distance")).collect()
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    clusters = spark.createDataFrame([(k, n, sum(s for _, s in sums), digests[k]) for k, n in sums],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
