@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smogline.functions import aqi as aqi_rules
 from smogline.functions import numeric, text
@@ -58,47 +59,77 @@ def _as_of(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
+# Stored measurements and coordinates: column -> type.
+WAQI_VALUES, OPENAQ_VALUES, FORECAST_VALUES = (
+    {f.name: f.dataType.simpleString() for f in schema.fields if isinstance(f.dataType, T.DecimalType)}
+    for schema in (WAQI_READINGS, OPENAQ_READINGS, WAQI_FORECASTS)
+)
+
+
+def _too_large(values: dict[str, str]) -> Column:
+    """Whether any value is a number that its column can't hold."""
+    cond = F.lit(False)
+    for name, dtype in values.items():
+        x = F.col(name)
+        cond = cond | (x.isNotNull() & ~F.isnan(x) & numeric.to_decimal(x, dtype).isNull())
+    return cond
+
+
 def classify_waqi(batch: DataFrame, time_is_text: bool = True) -> DataFrame:
     """Adds ``_aqi`` (int), ``_time`` (instant) and ``reason`` (null when the
-    row conforms; else missing_key, bad_aqi or bad_time, first match wins)."""
-    raw_time = F.col("reading_time")
-    parsed = text.parse_instant(raw_time) if time_is_text else raw_time
-    time_missing = raw_time.isNull() | ((raw_time.cast("string") == "") if time_is_text else F.lit(False))
-    key_missing = text.is_falsy(F.col("station_id"), True) | time_missing
+    row conforms; else missing_key, bad_aqi, bad_time or too_large, first match wins)."""
+    parsed = text.parse_instant(F.col("reading_time")) if time_is_text else F.col("reading_time")
     reason = (
-        F.when(key_missing, F.lit("missing_key"))
+        F.when(_reading_key_missing("station_id", time_is_text), F.lit("missing_key"))
         .when(~text.aqi_text_is_valid(F.col("aqi")), F.lit("bad_aqi"))
         .when(parsed.isNull(), F.lit("bad_time"))
+        .when(_too_large(WAQI_VALUES), F.lit("too_large"))
     )
     return batch.withColumns({"_aqi": text.parse_aqi_text(F.col("aqi")), "_time": parsed, "reason": reason})
 
 
-def conform_waqi(classified: DataFrame, as_of: str) -> DataFrame:
-    """Conforming rows in the raw readings schema: id from arrival_seq,
-    measurements rounded half away from zero to column scale, load instant
-    stamped; the client's fetch time is dropped."""
-    d = numeric.to_decimal
-    out = classified.filter(F.col("reason").isNull()).select(
-        F.col("arrival_seq").alias("id"),
-        "city",
-        "station_name",
-        "station_id",
-        F.col("_aqi").alias("aqi"),
-        "dominant_pollutant",
-        d(F.col("pm25"), "decimal(10,2)").alias("pm25"),
-        d(F.col("pm10"), "decimal(10,2)").alias("pm10"),
-        d(F.col("no2"), "decimal(10,2)").alias("no2"),
-        d(F.col("o3"), "decimal(10,2)").alias("o3"),
-        d(F.col("co"), "decimal(10,4)").alias("co"),
-        d(F.col("so2"), "decimal(10,2)").alias("so2"),
-        d(F.col("temperature"), "decimal(6,2)").alias("temperature"),
-        d(F.col("humidity"), "decimal(6,2)").alias("humidity"),
-        d(F.col("latitude"), "decimal(9,6)").alias("latitude"),
-        d(F.col("longitude"), "decimal(9,6)").alias("longitude"),
-        F.col("_time").alias("reading_time"),
-        _as_of(as_of).alias("inserted_at"),
+def _reading_key_missing(site: str, time_is_text: bool) -> Column:
+    return text.is_falsy(F.col(site), True) | (text.is_falsy(F.col("reading_time")) if time_is_text else F.col("reading_time").isNull())
+
+
+def classify_openaq(batch: DataFrame, time_is_text: bool = True) -> DataFrame:
+    """Adds ``_time`` and ``reason`` (null, missing_key, bad_time or too_large)."""
+    parsed = text.parse_instant(F.col("reading_time")) if time_is_text else F.col("reading_time")
+    reason = (
+        F.when(_reading_key_missing("location_id", time_is_text), F.lit("missing_key"))
+        .when(parsed.isNull(), F.lit("bad_time"))
+        .when(_too_large(OPENAQ_VALUES), F.lit("too_large"))
+    )
+    return batch.withColumns({"_time": parsed, "reason": reason})
+
+
+def classify_forecasts(batch: DataFrame) -> DataFrame:
+    """Adds ``_day`` (date) and ``reason`` (null, missing_key, bad_day or too_large)."""
+    parsed = text.parse_day(F.col("forecast_day"))
+    reason = (
+        F.when(missing_required_key("forecast"), F.lit("missing_key"))
+        .when(parsed.isNull(), F.lit("bad_day"))
+        .when(_too_large(FORECAST_VALUES), F.lit("too_large"))
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in WAQI_READINGS.fields])
+    return batch.withColumns({"_day": parsed, "reason": reason})
+
+
+def _stored_values(values: dict[str, str]) -> dict[str, Column]:
+    """Rounded half away from zero to each column's scale."""
+    return {name: numeric.to_decimal(F.col(name), dtype) for name, dtype in values.items()}
+
+
+def _conformed(classified: DataFrame, schema: T.StructType, columns: dict[str, Column], *more: str) -> DataFrame:
+    fields = [columns.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return classified.filter(F.col("reason").isNull()).select(*fields, *more)
+
+
+def conform_waqi(classified: DataFrame, as_of: str) -> DataFrame:
+    """Conforming rows in the raw readings schema: id from arrival_seq, load
+    instant stamped; the client's fetch time is dropped."""
+    return _conformed(classified, WAQI_READINGS, _stored_values(WAQI_VALUES) | {
+        "id": F.col("arrival_seq"), "aqi": F.col("_aqi"), "reading_time": F.col("_time"), "inserted_at": _as_of(as_of),
+    })
 
 
 def waqi_rejects(classified: DataFrame) -> DataFrame:
@@ -111,37 +142,19 @@ def waqi_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_rows(kept: DataFrame, source: str) -> DataFrame:
-    """Rows with all their keys whose time (second provider) or day (forecasts)
-    can't be read; the loaders leave them out."""
-    column, parse = ("forecast_day", text.parse_day) if source == "forecast" else ("reading_time", text.parse_instant)
-    return kept.filter(parse(F.col(column)).isNull()).withColumn("reason", F.lit(column)).dropDuplicates(["arrival_seq"])
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Rows that aren't stored, as they came, with the reason."""
+    parsed = [c for c in ("_time", "_day") if c in classified.columns]
+    return classified.filter(F.col("reason").isNotNull()).drop(*parsed).dropDuplicates(["arrival_seq"])
 
 
-def conform_openaq(batch: DataFrame, as_of: str, time_is_text: bool = True) -> DataFrame:
+def conform_openaq(classified: DataFrame, as_of: str) -> DataFrame:
     """Second-provider rows in the raw schema.  AQI is computed from the
-    unrounded PM2.5; rows with unreadable times are left out."""
-    d = numeric.to_decimal
-    ts = text.parse_instant(F.col("reading_time")) if time_is_text else F.col("reading_time")
-    out = batch.withColumn("_time", ts).filter(F.col("_time").isNotNull()).select(
-        F.col("arrival_seq").alias("id"),
-        "city",
-        "station_name",
-        "location_id",
-        d(F.col("pm25"), "decimal(10,2)").alias("pm25"),
-        d(F.col("pm10"), "decimal(10,2)").alias("pm10"),
-        d(F.col("no2"), "decimal(10,2)").alias("no2"),
-        d(F.col("o3"), "decimal(10,2)").alias("o3"),
-        d(F.col("co"), "decimal(10,4)").alias("co"),
-        d(F.col("so2"), "decimal(10,2)").alias("so2"),
-        aqi_rules.pm25_to_aqi(F.col("pm25")).alias("aqi_computed"),
-        d(F.col("latitude"), "decimal(9,6)").alias("latitude"),
-        d(F.col("longitude"), "decimal(9,6)").alias("longitude"),
-        "country_code",
-        F.col("_time").alias("reading_time"),
-        _as_of(as_of).alias("inserted_at"),
-    )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in OPENAQ_READINGS.fields])
+    unrounded PM2.5."""
+    return _conformed(classified, OPENAQ_READINGS, _stored_values(OPENAQ_VALUES) | {
+        "id": F.col("arrival_seq"), "aqi_computed": aqi_rules.pm25_to_aqi(F.col("pm25")),
+        "reading_time": F.col("_time"), "inserted_at": _as_of(as_of),
+    })
 
 
 def first_arrival_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -170,16 +183,16 @@ def added_rows(existing: DataFrame | None, batch: DataFrame, key: list[str], ord
     return first.join(existing.select(*key), key, "left_anti")
 
 
-def load_waqi(existing: DataFrame | None, batch: DataFrame, as_of: str) -> DataFrame:
-    """Landed first-provider batch rows into the stored readings table."""
-    conformed = conform_waqi(classify_waqi(keep_required(batch, "waqi")), as_of)
-    return insert_if_absent(existing, conformed, WAQI_KEY)
+def load_waqi(existing: DataFrame | None, batch: DataFrame, as_of: str, time_is_text: bool = True) -> DataFrame:
+    """First-provider rows, landed or built from payloads, into the stored readings table."""
+    kept = keep_required(batch, "waqi") if time_is_text else batch
+    return insert_if_absent(existing, conform_waqi(classify_waqi(kept, time_is_text), as_of), WAQI_KEY)
 
 
-def load_openaq(existing: DataFrame | None, batch: DataFrame, as_of: str) -> DataFrame:
-    """Landed second-provider batch rows into the stored readings table."""
-    conformed = conform_openaq(keep_required(batch, "openaq"), as_of)
-    return insert_if_absent(existing, conformed, OPENAQ_KEY)
+def load_openaq(existing: DataFrame | None, batch: DataFrame, as_of: str, time_is_text: bool = True) -> DataFrame:
+    """Second-provider rows, landed or built from payloads, into the stored readings table."""
+    kept = keep_required(batch, "openaq") if time_is_text else batch
+    return insert_if_absent(existing, conform_openaq(classify_openaq(kept, time_is_text), as_of), OPENAQ_KEY)
 
 
 def _forecast_order(batch: int, seq: Column, key: Column, pos: Column) -> Column:
@@ -191,30 +204,17 @@ def _forecast_order(batch: int, seq: Column, key: Column, pos: Column) -> Column
     )
 
 
-def conform_forecasts(batch: DataFrame, as_of: str, id_col: Column | None = None,
-                      order: tuple[Column, Column, Column] | None = None) -> DataFrame:
+def conform_forecasts(classified: DataFrame, as_of: str, id_col: Column | None = None,
+                      order: tuple[Column, Column, Column] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Forecast rows in the stored schema plus an ``_ord`` arrival-order
-    column (batch rows by arrival_seq unless ``order`` refines it).
-    Invalid day text rejects the row."""
+    column (batch rows by arrival_seq unless ``order`` refines it) and any
+    columns to ``keep``."""
     seq, key, pos = order or (F.col("arrival_seq"), F.lit(""), F.lit(0))
-    d = numeric.to_decimal
-    return (
-        batch.withColumn("_day", text.parse_day(F.col("forecast_day")))
-        .filter(F.col("_day").isNotNull())
-        .select(
-            (id_col if id_col is not None else F.col("arrival_seq")).cast("bigint").alias("id"),
-            "city",
-            F.col("_day").alias("forecast_day"),
-            "pollutant",
-            d(F.col("avg"), "decimal(8,2)").alias("avg"),
-            d(F.col("min"), "decimal(8,2)").alias("min"),
-            d(F.col("max"), "decimal(8,2)").alias("max"),
-            d(F.col("latitude"), "decimal(9,6)").alias("latitude"),
-            d(F.col("longitude"), "decimal(9,6)").alias("longitude"),
-            _as_of(as_of).alias("fetched_at"),
-            _forecast_order(1, seq, key, pos).alias("_ord"),
-        )
-    )
+    columns = _stored_values(FORECAST_VALUES) | {
+        "id": F.col("arrival_seq") if id_col is None else id_col, "forecast_day": F.col("_day"), "fetched_at": _as_of(as_of),
+    }
+    ordered = classified.withColumn("_ord", _forecast_order(1, seq, key, pos))
+    return _conformed(ordered, WAQI_FORECASTS, columns, "_ord", *(keep or []))
 
 
 def upsert_forecasts(existing: DataFrame | None, conformed: DataFrame) -> DataFrame:
@@ -248,46 +248,68 @@ def upsert_forecasts(existing: DataFrame | None, conformed: DataFrame) -> DataFr
 
 def load_forecasts(existing: DataFrame | None, batch: DataFrame, as_of: str) -> DataFrame:
     """Landed forecast batch rows upserted into the stored forecast table."""
-    return upsert_forecasts(existing, conform_forecasts(keep_required(batch, "forecast"), as_of))
-
-
-def rows_attempted(batch: DataFrame, source: str, by_city: bool = False) -> DataFrame:
-    """Rows handed to a loader after the key filter, replays included."""
-    kept = keep_required(batch, source)
-    if by_city:
-        return kept.groupBy("city").agg(F.count(F.lit(1)).alias("rows_attempted"))
-    return kept.agg(F.count(F.lit(1)).alias("rows_attempted"))
-
-
-def load_waqi_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
-    """Readings built from feed payloads (instants already parsed) into the
-    stored table: keys checked, AQI text conformed, earliest arrival wins."""
-    keyed = candidates.filter(~text.is_falsy(F.col("station_id"), True) & F.col("reading_time").isNotNull())
-    conformed = conform_waqi(classify_waqi(keyed, time_is_text=False), as_of)
-    return insert_if_absent(existing, conformed, WAQI_KEY)
+    return upsert_forecasts(existing, conform_forecasts(classify_forecasts(batch), as_of))
 
 
-def load_openaq_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
-    """Second-provider readings built from payloads into the stored table."""
-    keyed = candidates.filter(~text.is_falsy(F.col("location_id"), True) & F.col("reading_time").isNotNull())
-    return insert_if_absent(existing, conform_openaq(keyed, as_of, time_is_text=False), OPENAQ_KEY)
-
-
-# Position of a row within its payload fits in this many slots of the id.
-PAYLOAD_ROW_SLOTS = 1_000_000
+# Ids of forecasts from payloads hold the row's place in its payload in this many
+# bits.  That is enough: a usable row takes 12 characters or more of a body, and no
+# body has more than 2 ** 31.  They are negative, so that landed rows never have them.
+PLACE_BITS = 28
 
 
 def forecast_candidates(candidates: DataFrame, as_of: str) -> DataFrame:
     """Forecast rows unnested from city feeds, conformed, ordered by
-    (payload, pollutant, list position).  A row's id packs its payload's
-    arrival_seq and its ordinal in the payload, so a new key's id (its first
-    row's) is unique."""
+    (payload, pollutant, list position)."""
     kept = candidates.filter(~missing_required_key("forecast"))
-    ordinal = F.row_number().over(Window.partitionBy("arrival_seq").orderBy("pollutant", "pos"))
-    with_id = kept.withColumn("_id", F.col("arrival_seq") * F.lit(PAYLOAD_ROW_SLOTS) + ordinal)
-    return conform_forecasts(with_id, as_of, F.col("_id"), (F.col("arrival_seq"), F.col("pollutant"), F.col("pos")))
+    place = F.row_number().over(Window.partitionBy("arrival_seq").orderBy("pollutant", "pos"))
+    with_id = kept.withColumn("_id", -(F.shiftleft("arrival_seq", PLACE_BITS) + place))
+    order = (F.col("arrival_seq"), F.col("pollutant"), F.col("pos"))
+    return conform_forecasts(classify_forecasts(with_id), as_of, F.col("_id"), order)
 
 
 def load_forecast_candidates(existing: DataFrame | None, candidates: DataFrame, as_of: str) -> DataFrame:
     """Forecast rows unnested from city feeds, upserted in arrival order."""
     return upsert_forecasts(existing, forecast_candidates(candidates, as_of))
+
+
+LOADERS = {
+    # source: (classify, key of a stored row, whether the last row of a key is stored)
+    "waqi": (classify_waqi, ["station_id", "_time"], False),
+    "openaq": (classify_openaq, ["location_id", "_time"], False),
+    "forecast": (classify_forecasts, ["city", "_day", "pollutant"], True),
+}
+
+
+def load_audit(batches: dict[str, DataFrame]) -> DataFrame:
+    """What became of every landed row, per source and city text: one of replayed
+    (a copy of a row that landed before), missing_key, rejected, duplicate (its key
+    is stored from another row) and stored.
+
+    Copies are equal, so grouping by all columns that matter counts them before
+    anything is shuffled, and no key's rows are ever gathered."""
+    counts = []
+    for source, batch in batches.items():
+        classify, key, last_wins = LOADERS[source]
+        matters = list(dict.fromkeys(["arrival_seq", "city", *key, "reason"]))
+        arrivals = classify(batch).groupBy(*matters).agg(F.count(F.lit(1)).alias("n"))
+        reason = F.coalesce("reason", F.lit(""))
+        per_city = arrivals.groupBy("city").agg(
+            F.sum("n").alias("landed"),
+            F.sum(F.when(reason != "missing_key", F.col("n")).otherwise(0)).alias("attempted"),
+            F.sum(F.col("n") - 1).alias("replayed"),
+            F.count_if(reason == "missing_key").alias("missing_key"),
+            F.count_if(~reason.isin("", "missing_key")).alias("rejected"),
+            F.count_if(reason == "").alias("accepted"),
+        )
+        place = -F.col("arrival_seq") if last_wins else F.col("arrival_seq")
+        winners = arrivals.where("reason is null").withColumn("_place", place).groupBy(*[F.col(c).alias(f"_{c}") for c in key])
+        stored = winners.agg(F.min_by("city", "_place").alias("city")).groupBy("city").agg(F.count(F.lit(1)).alias("stored"))
+        joined = per_city.join(stored, "city", "left").withColumn("stored", F.coalesce("stored", F.lit(0)))
+        counts.append(joined.select(
+            F.lit(source).alias("source"), "city", "landed", "attempted", "replayed", "missing_key", "rejected",
+            (F.col("accepted") - F.col("stored")).alias("duplicate"), "stored",
+        ))
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out

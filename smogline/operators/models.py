@@ -4,7 +4,7 @@ Readings are first reduced by a plain hash aggregation (map-side combining)
 to one row per (city, UTC day, station, dominant pollutant) holding counts,
 sums and extremes; a city holding a third of all readings then costs a few
 partial rows per task, not a hot reducer.  Two small aggregations finish
-the city-day rows, and the windows run per city over the city-day table.
+the city-day rows in the same pass, and the windows run per city over them.
 Frames count rows, not days: a missing day stretches a frame further back.
 """
 
@@ -80,42 +80,51 @@ def station_day_partials(unified: DataFrame) -> DataFrame:
     return unified.groupBy(*DAY_KEY, "station_id", "dominant_pollutant").agg(*aggs)
 
 
-def _daily_groups(partials: DataFrame) -> DataFrame:
-    """One row per (city, day) from the partials: exact means, extremes,
-    reading count and distinct stations.  Spark counts distinct stations by
-    grouping on the station first, so a large city's stations are spread."""
-    out = []
+def daily_rows(unified: DataFrame) -> DataFrame:
+    """One row per (city, day), in one pass over the readings: exact means,
+    extremes, reading count, distinct stations and the most frequent dominant
+    pollutant (ties to the smallest text; null when all are null).
+
+    The partials are grouped by station and by pollutant at once, so that a city's
+    stations and pollutants are counted as rows, spread over tasks, and never
+    listed."""
+    partials = station_day_partials(unified)
+    sums = [F.sum(f"_{kind}_{col}").alias(f"_{kind}_{col}") for col, *_ in MEANS for kind in "sc"]
+    extremes = [F.max("_max_aqi").alias("_max_aqi"), F.min("_min_aqi").alias("_min_aqi"), F.max("_max_pm25").alias("_max_pm25")]
+    groups = partials.groupingSets(
+        [[F.col(c) for c in (*DAY_KEY, "station_id")], [F.col(c) for c in (*DAY_KEY, "dominant_pollutant")]],
+        *DAY_KEY, "station_id", "dominant_pollutant",
+    ).agg(F.sum("_n").alias("_n"), F.grouping("dominant_pollutant").alias("_by_station"), *sums, *extremes)
+    by_station = F.col("_by_station") == 1
+
+    def of_stations(name: str) -> Column:
+        return F.when(by_station, F.col(name))
+
+    means = []
     for col, places, dtype, name in MEANS:
-        total = F.sum(f"_s_{col}").cast(TOTAL_TYPES.get(col, "decimal(24,2)"))
-        out.append(F.round(numeric.exact_quotient(total, F.sum(f"_c_{col}")), places).cast(dtype).alias(name))
-    return partials.groupBy(*DAY_KEY).agg(
-        *out,
+        total = F.sum(of_stations(f"_s_{col}")).cast(TOTAL_TYPES.get(col, "decimal(24,2)"))
+        means.append(F.round(numeric.exact_quotient(total, F.sum(of_stations(f"_c_{col}"))), places).cast(dtype).alias(name))
+    named = ~by_station & F.col("dominant_pollutant").isNotNull()
+    return groups.groupBy(*DAY_KEY).agg(
+        *means,
         F.max("_max_aqi").alias("max_aqi"),
         F.min("_min_aqi").alias("min_aqi"),
         F.max("_max_pm25").alias("max_pm25"),
-        F.sum("_n").alias("reading_count"),
-        F.count_distinct("station_id").alias("station_count"),
+        F.sum(of_stations("_n")).alias("reading_count"),
+        F.count(of_stations("station_id")).alias("station_count"),
+        F.min(F.when(named, F.struct(-F.col("_n"), "dominant_pollutant")))["dominant_pollutant"].alias("dominant_pollutant"),
     )
 
 
-def _dominant_groups(partials: DataFrame) -> DataFrame:
-    """The most frequent non-null dominant pollutant of each (city, day), ties
-    to the smallest text: counted per pollutant, then the first of the few
-    counts; null when all are null."""
-    counted = partials.groupBy(*DAY_KEY, "dominant_pollutant").agg(F.sum("_n").alias("_n"))
-    first = F.min(F.when(F.col("dominant_pollutant").isNotNull(), F.struct(-F.col("_n"), "dominant_pollutant")))
-    return counted.groupBy(*DAY_KEY).agg(first.alias("_first")).select(*DAY_KEY, F.col("_first.dominant_pollutant"))
-
-
 def city_daily_stats(unified: DataFrame) -> DataFrame:
     """Per (city, day): AQI mean and extremes, pollutant means, mean
     coordinates and reading count, means exact and rounded once."""
-    return _daily_groups(station_day_partials(unified)).select(*STATS_COLUMNS)
+    return daily_rows(unified).select(*STATS_COLUMNS)
 
 
 def city_station_count(unified: DataFrame) -> DataFrame:
     """Exact distinct stations per (city, day); equal ids across providers count once."""
-    return _daily_groups(station_day_partials(unified)).select(*DAY_KEY, "station_count")
+    return daily_rows(unified).select(*DAY_KEY, "station_count")
 
 
 def approx_city_station_count(unified: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -128,7 +137,7 @@ def approx_city_station_count(unified: DataFrame, rsd: float = 0.02) -> DataFram
 
 def city_dominant_pollutant(unified: DataFrame) -> DataFrame:
     """Most frequent dominant pollutant per (city, day); null when all are null."""
-    return _dominant_groups(station_day_partials(unified))
+    return daily_rows(unified).select(*DAY_KEY, "dominant_pollutant")
 
 
 def _rolling_mean(col: str, scale: int, dtype: str) -> Column:
@@ -153,13 +162,13 @@ def rolling_averages(unified: DataFrame) -> DataFrame:
 
 
 def city_daily(unified: DataFrame) -> DataFrame:
-    """The 17-column daily city table: readings reduced per station-day,
-    then per city-day, then one window."""
-    partials = station_day_partials(unified)
-    dominant = _dominant_groups(partials).withColumnsRenamed({"city": "_city", "reading_date": "_date"})
-    same_day = F.col("city").eqNullSafe(F.col("_city")) & F.col("reading_date").eqNullSafe(F.col("_date"))
-    daily = _daily_groups(partials).join(dominant, same_day)
-    return with_rolling_averages(daily).select(*CITY_DAILY_COLUMNS)
+    """The 17-column daily city table."""
+    return with_rolling_averages(daily_rows(unified)).select(*CITY_DAILY_COLUMNS)
+
+
+def reached_by(changed: Column) -> Column:
+    """Whether a row changed or any window of its marts holds a row that did."""
+    return F.max(changed).over(city_window().rowsBetween(-BASELINE_ROWS, 0))
 
 
 def with_trailing_baseline(daily: DataFrame) -> DataFrame:

@@ -48,12 +48,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out.select(*CHECK_COLUMNS)
 
 
-def validate_readings(raw: DataFrame, table: str, aqi_column: str, as_of: str, fresh_hours: int) -> DataFrame:
-    """Null AQI count, readings more than an hour in the future, and rows
-    inserted within the freshness window (which must be more than zero)."""
+def validate_readings(raw: DataFrame, table: str, aqi_column: str, as_of: str, fresh_hours: int,
+                      aqi_expected: Column | None = None) -> DataFrame:
+    """Null AQI count (of rows that should have one, if that is given), readings
+    more than an hour in the future, and rows inserted within the freshness window
+    (which must be more than zero)."""
     now = F.lit(as_of).cast("timestamp")
     counts = raw.agg(
-        F.count_if(F.col(aqi_column).isNull()).alias("no_null_aqi"),
+        F.count_if(F.col(aqi_column).isNull() & (F.lit(True) if aqi_expected is None else aqi_expected)).alias("no_null_aqi"),
         F.count_if(F.col("reading_time") > now + F.expr("INTERVAL 1 HOUR")).alias("no_future_timestamps"),
         F.count_if(F.col("inserted_at") > now - F.expr(f"INTERVAL {fresh_hours} HOURS")).alias("recent_data_exists"),
     )
@@ -68,8 +70,8 @@ def validate_waqi(raw_waqi: DataFrame, as_of: str) -> DataFrame:
     return validate_readings(raw_waqi, "waqi_readings", "aqi", as_of, fresh_hours=2)
 
 
-def validate_openaq(raw_openaq: DataFrame, as_of: str) -> DataFrame:
-    return validate_readings(raw_openaq, "openaq_readings", "aqi_computed", as_of, fresh_hours=7)
+def validate_openaq(raw_openaq: DataFrame, as_of: str, aqi_expected: Column | None = None) -> DataFrame:
+    return validate_readings(raw_openaq, "openaq_readings", "aqi_computed", as_of, 7, aqi_expected)
 
 
 def check_not_null(relations: dict[str, DataFrame]) -> DataFrame:

@@ -659,8 +659,126 @@ SELECT 'hazardous_without_anomaly', 'fct_aqi_health_risk', 'aqi_category', count
 FROM ({HAZARDOUS_WITHOUT_ANOMALY_SQL}) h
 """
 
-SCHEDULED_REFRESH_SQL = """
-SELECT city, count(*) AS rows_attempted FROM openaq_batches
-WHERE location_id IS NOT NULL AND location_id <> 0 AND reading_time IS NOT NULL AND reading_time <> ''
-GROUP BY city
+# Column checks can't fail for rows of this provider: their keys are required.
+SCHEDULED_REFRESH_SQL = f"""
+WITH stored AS ({RAW_OPENAQ_SQL}), verdict AS (
+  SELECT count(*) AS n, count(*) > 0 AND count(*) FILTER (WHERE aqi_computed IS NULL AND pm25 > 0) = 0
+         AND count(*) FILTER (WHERE reading_time > {AS_OF} + INTERVAL 1 HOUR) = 0 AS passed
+  FROM stored
+)
+SELECT city,
+       count(*) FILTER (WHERE location_id IS NOT NULL AND location_id <> 0 AND reading_time IS NOT NULL AND reading_time <> '') AS rows_attempted,
+       (SELECT CASE WHEN passed THEN n END FROM verdict) AS rows_stored,
+       (SELECT CASE WHEN passed THEN 0 END FROM verdict) AS tests_failed
+FROM openaq_batches GROUP BY city
+"""
+
+
+def _audit(source: str, table: str, keys: list[str], missing: str, bad: str, last_wins: bool) -> str:
+    columns, order = ", ".join(keys), "DESC" if last_wins else ""
+    return f"""
+    SELECT '{source}' AS source, city, count(*) AS landed, count(*) FILTER (WHERE NOT missing) AS attempted,
+           count(*) FILTER (WHERE copy > 1) AS replayed,
+           count(*) FILTER (WHERE copy = 1 AND missing) AS missing_key,
+           count(*) FILTER (WHERE copy = 1 AND NOT missing AND bad) AS rejected,
+           count(*) FILTER (WHERE copy = 1 AND NOT missing AND NOT bad AND place > 1) AS duplicate,
+           count(*) FILTER (WHERE copy = 1 AND NOT missing AND NOT bad AND place = 1) AS stored
+    FROM (SELECT *, row_number() OVER (PARTITION BY copy = 1 AND NOT missing AND NOT bad, {columns} ORDER BY arrival_seq {order}) AS place
+          FROM (SELECT *, row_number() OVER (PARTITION BY arrival_seq) AS copy, {missing} AS missing, {bad} AS bad FROM {table}) c) p
+    GROUP BY city"""
+
+
+_BAD_TIME = f"{_instant('reading_time')} IS NULL"
+LOAD_AUDIT_SQL = "\nUNION ALL\n".join([
+    _audit("waqi", "waqi_batches", ["station_id", _instant("reading_time")],
+           "coalesce(station_id, 0) = 0 OR coalesce(reading_time, '') = ''",
+           f"((aqi IS NOT NULL AND NOT regexp_matches(aqi, '{AQI_TEXT}')) OR {_BAD_TIME})", False),
+    _audit("openaq", "openaq_batches", ["location_id", _instant("reading_time")],
+           "coalesce(location_id, 0) = 0 OR coalesce(reading_time, '') = ''", _BAD_TIME, False),
+    _audit("forecast", "forecast_batches", ["city", "forecast_day", "pollutant"],
+           "coalesce(city, '') = '' OR coalesce(forecast_day, '') = '' OR coalesce(pollutant, '') = ''",
+           "try_cast(forecast_day AS DATE) IS NULL", True),
+])
+
+# A day begins an episode if the day before is not one of the unhealthy ones.
+POLLUTION_EPISODES_SQL = f"""
+WITH bad AS (
+  SELECT city, reading_date, avg_aqi FROM ({HEALTH_RISK_SQL}) h WHERE aqi_category IN ('Unhealthy', 'Very Unhealthy', 'Hazardous')
+), begins AS (
+  SELECT * FROM bad b WHERE NOT EXISTS (SELECT 1 FROM bad a WHERE a.city = b.city AND a.reading_date = b.reading_date - 1)
+), numbered AS (
+  SELECT b.*, (SELECT max(s.reading_date) FROM begins s WHERE s.city = b.city AND s.reading_date <= b.reading_date) AS start_date FROM bad b
+)
+SELECT city, start_date, max(reading_date) AS end_date, count(*) AS days, max(avg_aqi) AS peak_aqi,
+       first(reading_date ORDER BY avg_aqi DESC, reading_date) AS peak_date, {_mean('avg_aqi', 1, 1, 'DECIMAL(10,1)')} AS mean_aqi
+FROM numbered GROUP BY city, start_date
+"""
+
+_MONTH_OF = "CAST(date_trunc('month', reading_date) AS DATE)"
+_DAYS_OF = ", ".join(
+    f"count(*) FILTER (WHERE aqi_category = '{c}')"
+    for c in ("Good", "Moderate", "Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy", "Hazardous")
+)
+MONTHLY_CITY_REPORT_SQL = f"""
+WITH months AS (
+  SELECT city, {_MONTH_OF} AS month, {_DAYS_OF}, day(last_day(min(reading_date))) - count(*) AS missing_days,
+         {_mean('avg_aqi', 1, 1, 'DECIMAL(10,1)')} AS mean_aqi, max(avg_aqi) AS worst_aqi,
+         first(reading_date ORDER BY avg_aqi DESC, reading_date) AS worst_date
+  FROM ({HEALTH_RISK_SQL}) h GROUP BY ALL
+), flagged AS (SELECT city, {_MONTH_OF} AS month, count(*) AS n FROM ({ANOMALY_EVENTS_SQL}) a GROUP BY ALL)
+SELECT months.* EXCLUDE (mean_aqi, worst_aqi, worst_date), coalesce(n, 0) AS anomaly_days, mean_aqi, worst_aqi, worst_date
+FROM months LEFT JOIN flagged USING (city, month)
+"""
+
+FORECAST_SKILL_BY_LEAD_SQL = f"""
+WITH received AS (
+  SELECT DISTINCT arrival_seq, trim(city, ' ') AS city, try_cast(forecast_day AS DATE) AS day, {_dec('avg', 'DECIMAL(8,2)')} AS avg,
+         CAST(fetched_at AS DATE) AS fetched
+  FROM forecast_batches WHERE pollutant = 'pm25' AND avg IS NOT NULL AND city <> ''
+), pairs AS (
+  SELECT r.city, r.day - r.fetched AS lead_days, r.avg,
+         CAST({PM25_TO_AQI.format(x='CAST(d.avg_pm25 AS DOUBLE)')} AS DECIMAL(8,2)) AS seen
+  FROM received r JOIN ({CITY_DAILY_SQL}) d ON d.city = r.city AND d.reading_date = r.day
+  WHERE r.day < {TODAY} AND r.day >= r.fetched AND d.avg_pm25 IS NOT NULL
+)
+SELECT city, lead_days, count(*) AS forecasts, {_mean('avg', 2, 2, 'DECIMAL(12,2)')}, {_mean('seen', 2, 2, 'DECIMAL(12,2)')},
+       {_mean('abs(avg - seen)', 2, 2, 'DECIMAL(12,2)')}
+FROM pairs GROUP BY city, lead_days
+"""
+
+_NO_AQI = "coalesce(trim({}, ' '), '') IN ('', '-')"
+STATION_HEALTH_SQL = f"""
+WITH failed AS ({PAYLOAD_FAILURES_SQL}), fed AS ({FLATTEN_FEED_SQL}), seen AS (
+  SELECT request_id AS station_id, poll_id, 'failed' AS state FROM failed WHERE kind = 'station_feed'
+  UNION ALL SELECT request_id, poll_id, CASE WHEN {_NO_AQI.format('aqi')} THEN 'none' ELSE 'good' END FROM fed WHERE kind = 'station_feed'
+  UNION ALL SELECT station_id, poll_id, CASE WHEN {_NO_AQI.format('aqi')} THEN 'none' ELSE 'good' END FROM waqi_batches
+  UNION ALL SELECT uid, poll_id, 'none' FROM ({FLATTEN_STATIONS_SQL}) s WHERE {_NO_AQI.format('aqi')}
+), polls AS (
+  SELECT station_id, poll_id, bool_or(state = 'good') AS good, bool_or(state = 'failed') AS failed
+  FROM seen WHERE station_id <> 0 GROUP BY station_id, poll_id
+)
+SELECT station_id, count(*) AS polls, count(*) FILTER (WHERE failed AND NOT good), count(*) FILTER (WHERE NOT failed AND NOT good),
+       count(*) FILTER (WHERE NOT good) / count(*)
+FROM polls GROUP BY station_id
+"""
+
+# Every location is compared with every station.
+PROVIDER_CALIBRATION_SQL = f"""
+WITH readings AS ({UNION_READINGS_SQL}), sites AS (
+  SELECT data_source, station_id AS id, arg_max({{'lat': latitude::DOUBLE, 'lon': longitude::DOUBLE}}, reading_timestamp) AS at
+  FROM readings WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0) GROUP BY ALL
+), pairs AS (
+  SELECT o.id AS location_id, w.id AS station_id,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(w.at.lat - o.at.lat) / 2), 2)
+           + cos(radians(o.at.lat)) * cos(radians(w.at.lat)) * pow(sin(radians(w.at.lon - o.at.lon) / 2), 2)))) AS km
+  FROM sites o, sites w WHERE o.data_source = 'openaq' AND w.data_source = 'waqi'
+  QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY round(km, 7), w.id) = 1
+), hours AS (
+  SELECT data_source, station_id AS id, reading_date, reading_hour, avg(aqi) AS aqi FROM readings GROUP BY ALL
+)
+SELECT location_id, station_id, any_value(km), count(w.aqi), avg(o.aqi) FILTER (WHERE w.aqi IS NOT NULL), avg(w.aqi)
+FROM pairs
+LEFT JOIN hours o ON o.data_source = 'openaq' AND o.id = location_id
+LEFT JOIN hours w ON w.data_source = 'waqi' AND w.id = station_id AND w.reading_date = o.reading_date AND w.reading_hour = o.reading_hour
+GROUP BY location_id, station_id
 """

@@ -93,8 +93,8 @@ RAW_SCHEMAS = {
 }
 
 # Provider payload bodies.  Fields typed string also accept numbers and
-# objects: Spark keeps their JSON text, which is how `aqi` (number or "-")
-# and `datetime` (object or bare string) are read.
+# objects: Spark keeps their JSON text, which is how `aqi` (number or "-") is
+# read.  `datetime` (an object or text) keeps its type.
 BOUNDS_BODY = (
     "status string, data array<struct<uid:int, aqi:string, lat:double, lon:double, "
     "station:struct<name:string, time:string>>>"
@@ -110,7 +110,7 @@ LOCATIONS_BODY = (
     "coordinates:struct<latitude:double, longitude:double>>>"
 )
 LATEST_BODY = (
-    "results array<struct<parameter:struct<name:string>, value:double, datetime:string>>"
+    "results array<struct<parameter:struct<name:string>, value:double, datetime:variant>>"
 )
 
 WAQI_KINDS = ("bounds", "station_feed", "city_feed")

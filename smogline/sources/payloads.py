@@ -13,44 +13,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import text
-from smogline.operators.sizing import broadcast_if_small
 from smogline.schemas import BOUNDS_BODY, FEED_BODY, LATEST_BODY, LOCATIONS_BODY, OPENAQ_KINDS, WAQI_KINDS
 
 ENVELOPE = ["arrival_seq", "poll_id", "kind", "city"]
 FEED_KINDS = ("station_feed", "city_feed")
 
 
+def _is_object(body: Column) -> Column:
+    """Whether a body is one JSON object and nothing else.  The parser stops after
+    the first value, so the body is read as the only item of a list."""
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<status:string>>")
+    return F.coalesce((F.size(items) == 1) & body.rlike(r"\}\s*\z"), F.lit(False))
+
+
 def _parsed(payloads: DataFrame, kinds, schema) -> DataFrame:
-    return payloads.filter(F.col("kind").isin(*kinds)).withColumn("p", F.from_json(F.col("body"), schema))
+    whole = payloads.filter(F.col("kind").isin(*kinds) & _is_object(F.col("body")))
+    return whole.withColumn("p", F.from_json(F.col("body"), schema))
 
 
 def _ok(payloads: DataFrame, kinds, schema) -> DataFrame:
-    # A status of exactly "ok" can only be read from a body that parsed as a
-    # JSON object: truncated or non-object text yields a null status.
     return _parsed(payloads, kinds, schema).filter(F.col("p.status") == F.lit("ok"))
 
 
 def filter_ok_payloads(payloads: DataFrame) -> DataFrame:
     """First-provider payloads whose body is a JSON object with status 'ok'."""
     status = F.from_json(F.col("body"), "status string")["status"]
-    return payloads.filter(F.col("kind").isin(*WAQI_KINDS) & (status == F.lit("ok"))).select(*ENVELOPE)
+    return payloads.filter(F.col("kind").isin(*WAQI_KINDS) & (status == F.lit("ok")) & _is_object(F.col("body"))).select(*ENVELOPE)
 
 
-def payload_failures(payloads: DataFrame) -> DataFrame:
-    """Payloads that yield no data, with the first reason that applies:
-    missing, unparsable, status, or no_results."""
+def failure_reason() -> Column:
+    """Why a payload yields no data, the first reason that applies: missing,
+    unparsable, status, or no_results; null if it does."""
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull()
     envelope = F.from_json(body, "status string, results string")
     status, results = envelope["status"], envelope["results"]
     results_is_array = F.coalesce(F.trim(results).startswith("["), F.lit(False))
-    reason = (
+    return (
         F.when(body.isNull() | (body == ""), F.lit("missing"))
-        .when(~is_object, F.lit("unparsable"))
+        .when(~_is_object(body), F.lit("unparsable"))
         .when(F.col("kind").isin(*WAQI_KINDS) & ~F.coalesce(status == F.lit("ok"), F.lit(False)), F.lit("status"))
         .when(F.col("kind").isin(*OPENAQ_KINDS) & ~results_is_array, F.lit("no_results"))
     )
-    return payloads.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+
+
+def payload_failures(payloads: DataFrame) -> DataFrame:
+    """Payloads that yield no data, with the reason."""
+    return payloads.withColumn("reason", failure_reason()).filter(F.col("reason").isNotNull()).select(
         "arrival_seq", "poll_id", "kind", "city", "request_id", "reason"
     )
 
@@ -72,10 +80,8 @@ def listed_stations(payloads: DataFrame) -> DataFrame:
 
 
 def flatten_stations(payloads: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Listed stations of cities that have a search box (exact city text).
-    ``boxes`` is the small city configuration table."""
-    cities = broadcast_if_small(boxes.select("city").distinct())
-    return listed_stations(payloads).join(cities, "city", "left_semi").select(
+    """Listed stations of cities that have a search box (exact city text)."""
+    return listed_stations(payloads).join(boxes.select("city"), "city", "left_semi").select(
         "arrival_seq", "pos", "poll_id", "city", "uid", "aqi", "lat", "lon", "station_name"
     )
 
@@ -169,9 +175,9 @@ def flatten_measurements(payloads: DataFrame) -> DataFrame:
         "arrival_seq", "poll_id", F.col("request_id").alias("location_id"), "fetched_at",
         F.posexplode(F.col("p.results")).alias("pos", "m"),
     )
-    dt = F.col("m.datetime")
-    utc = F.get_json_object(dt, "$.utc")
-    time_text = F.when(dt.startswith("{"), F.when(utc != "", utc)).otherwise(dt)
+    # "STRING" or another type name; what the object's utc is not text for is no time.
+    at, utc = F.col("m.datetime"), F.try_variant_get("m.datetime", "$.utc", "string")
+    time_text = F.when(F.schema_of_variant(at) == "STRING", F.try_variant_get(at, "$", "string")).when(utc != "", utc)
     return rows.select(
         "arrival_seq",
         F.col("pos").cast("int").alias("pos"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.schemas import BATCH_SCHEMAS, RAW_SCHEMAS
@@ -23,17 +23,18 @@ class SchemaMismatch(ValueError):
     pass
 
 
-def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A stored raw table with its declared schema.  Files whose column types
-    differ from the declaration fail the read instead of being coerced."""
+def read_raw(spark: SparkSession, path: str, name: str, wanted: Column | None = None) -> DataFrame:
+    """A stored raw table with its declared schema, or its rows that are
+    ``wanted``.  Files whose column types differ from the declaration fail the
+    read instead of being coerced."""
     declared = RAW_SCHEMAS[name]
-    found = spark.read.parquet(path).schema
-    found_types = {f.name: f.dataType for f in found.fields}
+    found = spark.read.parquet(path)
+    found_types = {f.name: f.dataType for f in found.schema.fields}
     wrong = [f.name for f in declared.fields if f.name in found_types and found_types[f.name] != f.dataType]
     missing = [f.name for f in declared.fields if f.name not in found_types]
     if wrong or missing:
         raise SchemaMismatch(f"{name} at {path}: wrong types {wrong}, missing {missing}")
-    return spark.read.parquet(path).select(*declared.fieldNames())
+    return (found if wanted is None else found.where(wanted)).select(*declared.fieldNames())
 
 
 def scan_raw(tables: dict[str, DataFrame]) -> DataFrame:

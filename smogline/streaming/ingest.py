@@ -8,9 +8,9 @@ The stream checkpoint records which files were consumed.  A micro-batch
 replayed after a failure finds the rows it already appended and adds
 nothing twice, so a restart loses and repeats nothing.
 
-With ``refresh_marts``, each micro-batch that stored new readings then
-recomputes the daily table and both marts for the touched cities over their
-full history, so late rows reach their day and every later window.
+With ``refresh_marts``, each micro-batch then recomputes the city-days that it
+brought readings for, and all rows of the daily table and both marts whose windows
+they reach, so late rows change their day and every later baseline.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smogline.operators import loading
-from smogline.plans.warehouse import Warehouse, refresh_cities
+from smogline.plans.warehouse import Warehouse, load_forecast_batch, load_openaq_batch, load_waqi_batch, refresh_days
 from smogline.schemas import FORECAST_BATCH, OPENAQ_BATCH, WAQI_BATCH
 
 SOURCE_SCHEMAS = {"waqi_batches": WAQI_BATCH, "openaq_batches": OPENAQ_BATCH, "forecast_batches": FORECAST_BATCH}
 
-# Micro-batches of different streams run on driver threads; mart
-# replacement reads and rewrites whole tables, so it runs one at a time.
+# Micro-batches of different streams run on driver threads; the marts are
+# replaced by one at a time.
 _MART_LOCK = threading.Lock()
 
 
@@ -39,36 +39,28 @@ def _instant() -> str:
 
 
 def _readings_writer(wh: Warehouse, source: str, refresh_marts: bool):
-    table = "waqi_readings" if source == "waqi_batches" else "openaq_readings"
+    load, classify = {
+        "waqi_batches": (load_waqi_batch, loading.classify_waqi),
+        "openaq_batches": (load_openaq_batch, loading.classify_openaq),
+    }[source]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        as_of = _instant()
-        if source == "waqi_batches":
-            classified = loading.classify_waqi(batch)
-            wh.quarantine("waqi_rejects", loading.waqi_rejects(classified))
-            conformed = loading.conform_waqi(classified, as_of)
-        else:
-            kept = loading.keep_required(batch, "openaq")
-            wh.quarantine("openaq_rejects", loading.unreadable_rows(kept, "openaq"))
-            conformed = loading.conform_openaq(kept, as_of)
-        wh.append_new(table, conformed)
+        load(wh, batch, _instant())
         if refresh_marts:
-            # Every city of the micro-batch, not only those with new rows: when a
+            # Every city-day of the micro-batch, not only those with new rows: when a
             # batch runs again after a failure, its rows may be stored already
             # while the marts still lack them.
-            touched = conformed.select(F.trim(F.col("city")).alias("city")).distinct()
-            if not touched.isEmpty():
-                with _MART_LOCK:
-                    refresh_cities(wh, touched)
+            accepted = classify(batch).where("reason is null")
+            touched = accepted.select(F.trim("city").alias("city"), F.to_date("_time").alias("reading_date"))
+            with _MART_LOCK:
+                refresh_days(wh, touched)
 
     return write
 
 
 def _forecast_writer(wh: Warehouse):
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = loading.keep_required(batch, "forecast")
-        wh.quarantine("forecast_rejects", loading.unreadable_rows(kept, "forecast"))
-        wh.upsert_forecasts(loading.conform_forecasts(kept, _instant()))
+        load_forecast_batch(wh, batch, _instant())
 
     return write
 

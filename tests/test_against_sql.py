@@ -71,6 +71,12 @@ CASES = {
     "materialize_layers": sql.MATERIALIZE_LAYERS_SQL,
     "end_to_end_refresh": sql.END_TO_END_REFRESH_SQL,
     "scheduled_refresh": sql.SCHEDULED_REFRESH_SQL,
+    "load_audit": sql.LOAD_AUDIT_SQL,
+    "pollution_episodes": sql.POLLUTION_EPISODES_SQL,
+    "monthly_city_report": sql.MONTHLY_CITY_REPORT_SQL,
+    "forecast_skill_by_lead": sql.FORECAST_SKILL_BY_LEAD_SQL,
+    "station_health": sql.STATION_HEALTH_SQL,
+    "provider_calibration": sql.PROVIDER_CALIBRATION_SQL,
 }
 
 

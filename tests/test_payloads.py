@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from smogline.operators import ingest
+from smogline.plans.warehouse import Warehouse, ingest_forecast_payloads, ingest_openaq_payloads, ingest_waqi_payloads
 from smogline.schemas import PAYLOADS
 from smogline.sources import payloads
 
@@ -108,19 +109,30 @@ def test_measurements_pivot_last_value_and_time(spark):
 
 
 def test_payload_ingest_writes_and_reruns_cleanly(spark, tmp_path):
-    from smogline.plans.warehouse import Warehouse, ingest_payloads
-
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
-    df = sample(spark)
+    df, wh = sample(spark), Warehouse(spark, str(tmp_path / "wh"))
     boxes = spark.createDataFrame([("Delta", 28.0, 77.0, 29.0, 78.0)], "city string, lat_min double, lon_min double, lat_max double, lon_max double")
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    attempted = {(r["source"], r["city"]): r["rows_attempted"] for r in ingest_payloads(wh, df, boxes, "2027-01-01T00:00:00Z").collect()}
-    assert attempted == {("waqi", "Delta"): 1}
-    stored = [(r["station_id"], r["aqi"]) for r in wh.raw("waqi_readings").collect()]
-    assert stored == [(811, 141)]
-    assert wh.raw("waqi_forecasts").count() == 4
-    ingest_payloads(wh, df, boxes, "2027-01-01T06:00:00Z")
-    assert wh.raw("waqi_readings").count() == 1 and wh.raw("waqi_forecasts").count() == 4
+    for hour in ("00", "06"):
+        as_of = f"2027-01-01T{hour}:00:00Z"
+        assert {tuple(r) for r in ingest_waqi_payloads(wh, df, boxes, as_of).collect()} == {("Delta", 1), ("Echo", 0)}
+        assert ingest_openaq_payloads(wh, df, as_of).count() == 0
+        ingest_forecast_payloads(wh, df, as_of)
+        assert [(r["station_id"], r["aqi"]) for r in wh.raw("waqi_readings").collect()] == [(811, 141)]
+        ids = [r["id"] for r in wh.raw("waqi_forecasts").collect()]
+        assert len(set(ids)) == 4 and max(ids) < 0
     failed = spark.read.parquet(wh.path("quarantine", "payload_failures"))
-    assert failed.select("arrival_seq").distinct().count() == 8
+    assert failed.count() == failed.select("arrival_seq").distinct().count() == 8
+
+
+def test_text_around_an_object_makes_a_body_unparsable(spark):
+    bodies = ['{"status":"ok"}\n', '{"status":"ok"} and more', '{"status":"ok"} {"a":1}', '{"status":"ok"},{"a":1}', '{"status":"ok"}]', '[{"status":"ok"}]']
+    df = envelope(spark, [(k, 1, "city_feed", "Echo", None, None, b) for k, b in enumerate(bodies)])
+    assert [r["arrival_seq"] for r in payloads.filter_ok_payloads(df).collect()] == [0]
+    assert payloads.flatten_feed(df).count() == 1
+    assert {(r["arrival_seq"], r["reason"]) for r in payloads.payload_failures(df).collect()} == {(k, "unparsable") for k in range(1, 6)}
+
+
+def test_only_text_is_a_measurement_time(spark):
+    times = [5, "5", ["a"], {"utc": "2026"}, {"utc": ""}, {"local": "x"}, None, "{x"]
+    body = json.dumps({"results": [{"datetime": t} for t in times] + [{}]})
+    found = payloads.flatten_measurements(envelope(spark, [(1, 1, "latest", "Echo", "EC", 4, body)])).orderBy("pos")
+    assert [r["time_text"] for r in found.collect()] == [None, "5", None, "2026", None, None, None, "{x", None]

@@ -6,8 +6,8 @@ import pytest
 from smogline.plans import jobs
 
 JOBS = [
-    "load_waqi", "health_risk", "anomaly_events", "leaderboard", "city_feed", "city_stations",
-    "ingest_waqi_payloads", "ingest_openaq_payloads", "stations_in_bounds", "check_not_null",
+    "raw_waqi", "risk_rows", "anomaly_rows", "provider_calibration", "leaderboard", "city_feed", "city_stations",
+    "station_feed_join", "openaq_snapshot", "stations_in_bounds", "check_not_null",
 ]
 
 
@@ -28,6 +28,7 @@ def test_scan_prunes_and_pushes(spark, sf_dir):
     assert "dominant_pollutant" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_daily_table_gathers_no_arrays(spark, sf_dir):
-    plan = plan_text(jobs.city_daily(spark, sf_dir))
+def test_daily_table_reads_each_provider_once_and_gathers_no_arrays(spark, sf_dir):
+    plan = plan_text(jobs.daily_rows(spark, sf_dir))
     assert "collect_list" not in plan and "collect_set" not in plan
+    assert plan.count("FileScan") == 2

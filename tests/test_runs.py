@@ -1,41 +1,64 @@
-"""Runs that write: scheduled refresh, and the ingest stream with a restart."""
+"""Runs that write: the scheduled refresh, its lease, and the ingest stream with a restart."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from smogline.operators import loading
-from smogline.plans.warehouse import ANOMALIES, Warehouse, ValidationFailed, scheduled_refresh
-from smogline.schemas import WAQI_BATCH
-from smogline.sources.tables import read_landed
+from smogline.plans.lease import RunActive, single_run
+from smogline.plans.warehouse import ANOMALIES, HEALTH, ValidationFailed, Warehouse, scheduled_refresh
+from smogline.schemas import OPENAQ_BATCH, WAQI_BATCH
 from smogline.streaming.ingest import run_available
 
 AS_OF = "2027-01-01T00:00:00Z"
 
 
-@pytest.fixture()
-def checkpointed(spark, tmp_path):
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
-    return spark
+def openaq_rows(spark, rows):
+    """Rows (arrival_seq, city, location_id, pm25, reading_time)."""
+    fetched = dt.datetime(2026, 12, 31, 20)
+    return spark.createDataFrame(
+        [(seq, 0, city, "EC", None, site, pm25, None, None, None, None, None, None, None, at, fetched) for seq, city, site, pm25, at in rows], OPENAQ_BATCH
+    )
+
+
+def test_scheduled_refresh_rebuilds_marts_and_counts_every_city(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    batch = openaq_rows(spark, [
+        (1, "Echo", 5, 12.0, "2026-12-31T00:00:00Z"), (1, "Echo", 5, 12.0, "2026-12-31T00:00:00Z"),
+        (2, "Echo", 5, None, "2026-12-31T01:00:00Z"),  # no PM2.5, so no AQI is expected
+        (3, "Lima", 0, 12.0, "2026-12-31T00:00:00Z"),  # no location
+    ])
+    for _ in range(2):
+        assert {tuple(r) for r in scheduled_refresh(wh, batch, AS_OF).collect()} == {("Echo", 3, 2, 0), ("Lima", 0, 2, 0)}
+    assert [(r.city, str(r.avg_aqi)) for r in wh.table(HEALTH).collect()] == [("Echo", "50.0")]
+    assert wh.table(ANOMALIES).count() == 0
 
 
-def test_scheduled_refresh_stops_before_models_when_validation_fails(checkpointed, tmp_path, data_root):
-    spark = checkpointed
-    batch = read_landed(spark, os.path.join(data_root, "sf0.001"), "openaq_batches")
+def test_scheduled_refresh_stops_before_models_when_validation_fails(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    attempted = {r["city"]: r["rows_attempted"] for r in scheduled_refresh(wh, batch, AS_OF).collect()}
-    expected = {r["city"]: r["count"] for r in loading.keep_required(batch, "openaq").groupBy("city").count().collect()}
-    assert attempted == expected
-    # Rows without PM2.5 have no computed AQI, so the strict check fails and
-    # the marts are not built.
+    batch = openaq_rows(spark, [(1, "Echo", 5, 12.0, "2027-01-02T00:00:00Z")])
+    assert [tuple(r) for r in scheduled_refresh(wh, batch, AS_OF).collect()] == [("Echo", 1, None, None)]
     assert wh.table(ANOMALIES) is None
-    with pytest.raises(ValidationFailed):
+    with pytest.raises(ValidationFailed, match="no_future_timestamps on openaq_readings.reading_time: observed 1"):
         scheduled_refresh(wh, batch, AS_OF, raise_on_failure=True)
 
 
+def test_one_run_at_a_time(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    batch = openaq_rows(spark, [(1, "Echo", 5, 12.0, "2026-12-31T00:00:00Z")])
+    now = dt.datetime.now(dt.timezone.utc)
+    with single_run(spark, wh.path("runs"), now=now) as first:
+        with pytest.raises(RunActive):
+            scheduled_refresh(wh, batch, AS_OF)
+        first.check()
+        # It counts as dead once its lease is over, and must not publish any more.
+        with single_run(spark, wh.path("runs"), now=now + dt.timedelta(hours=7)):
+            with pytest.raises(RunActive, match="took over"):
+                first.check()
+    assert scheduled_refresh(wh, batch, AS_OF).count() == 1
+
+
 def _batch_rows(spark, rows):
     fetched = dt.datetime(2026, 10, 2)
     return spark.createDataFrame(
@@ -45,8 +68,7 @@ def _batch_rows(spark, rows):
     )
 
 
-def test_stream_with_restart_equals_one_batch_load(checkpointed, tmp_path):
-    spark = checkpointed
+def test_stream_with_restart_equals_one_batch_load(spark, tmp_path):
     first = [
         (1, "A", 1, "50", "2026-10-01T00:00:00Z"),
         (2, "A", 1, "60", "2026-10-01T01:00:00Z"),
