@@ -11,6 +11,8 @@ shared token, the window between them and the right half from the second.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +25,10 @@ from smogline.llm.common import common_token
 
 LEAF_CHARS = 4_096
 WINDOW_CHARS = 32
-# Distinct words that a worker remembers; beyond it, it forgets and goes on.
-REMEMBERED_WORDS = 500_000
+# Memory for the distinct words that a task has seen; beyond it, it forgets them and goes on.
+WORD_MEMORY_BYTES = 64 << 20
+# What a remembered word takes besides its text: its entry, number and ids.
+_ENTRY_BYTES = 150
 
 
 class WordCodec:
@@ -37,11 +41,12 @@ class WordCodec:
         self.leaf, self.window = leaf_chars, window_chars
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = pa.array([self.tokenizer.id_to_token(i) for i in range(size)], type=pa.string())
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Word k has the ids flat[begins[k] : begins[k + 1]]."""
         self.number: dict[str, int] = {}
+        self.used = 0
         self.begins, self.flat = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     # Encoding
@@ -50,9 +55,10 @@ class WordCodec:
         """All ids in one array, and where each text's ids begin in it."""
         words = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         new = {w for found in words for w in found}.difference(self.number)
-        if len(self.number) + len(new) > REMEMBERED_WORDS:
-            self._forget()
+        if self.used and self.used + _memory(new) > WORD_MEMORY_BYTES:
+            self.forget()
             new = {w for found in words for w in found}
+        self.used += _memory(new)
         self._learn(sorted(new))
         at = np.fromiter((k for found in words for k in map(self.number.__getitem__, found)), np.int64)
         lengths = self.begins[at + 1] - self.begins[at]
@@ -115,20 +121,34 @@ class WordCodec:
         return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens), " ")
 
 
+def _memory(words: set[str]) -> int:
+    return sum(map(sys.getsizeof, words)) + len(words) * _ENTRY_BYTES
+
+
 @lru_cache(maxsize=4)
 def _codec(tokenizer_file: str) -> WordCodec:
     return WordCodec(tokenizer_file)
 
 
-def token_ids(text: Column, tokenizer_file: str) -> Column:
-    """Ids of a text column, as array<int>; a null text has none."""
+def encoded(text: Column, tokenizer_file: str) -> Column:
+    """For a text column, a struct of its ``ids`` (array<int>) and the ``text``
+    that they decode to, special tokens included.  A null text has no ids.
+
+    Both come from one call, as Spark would encode once more for every column that
+    is derived from ids.  What a task remembers goes when it ends."""
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids, begins = _codec(tokenizer_file).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(tokenizer_file)
+        try:
+            for texts in batches:
+                ids, begins = codec.encode(texts.to_pylist())
+                ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids).cast(pa.string())], ["ids", "text"])
+        finally:
+            codec.forget()
 
-    return encoded(text)
+    return encode(text)
 
 
 def decoded_text(ids: Column, tokenizer_file: str) -> Column:

@@ -28,12 +28,12 @@ def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     """Encode every document and decode it again; digests stand for both."""
     vocabulary = vocabulary or tokenizer_file("word_bpe_49k.json")
     docs = only(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text")
-    ids = docs.select("doc_id", bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
+    encoded = docs.select("doc_id", bpe.encoded(F.col("text"), vocabulary).alias("encoded"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.size("encoded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("encoded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("encoded.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,8 +8,8 @@ Neighbouring strings with one anchor make a segment.  Segments are compared wher
 their anchors meet: equal ones are repeats as a whole, and segments whose anchor
 no other has are not.  What is left, segments at the edges of repeated passages,
 is sorted by suffix arrays; strings that are equal lie side by side in them.
-An anchor with very many edges, as a passage has that thousands of texts quote,
-isn't gathered in one task: the strings of its edges are counted by their digests.
+An anchor with more edges than one suffix array takes, as a passage has that
+thousands of texts quote, is cut again with longer anchors, which fewer edges share.
 """
 
 from __future__ import annotations
@@ -27,10 +27,13 @@ from smogline.llm.suffix_array import suffix_array
 
 SPAN = 200
 GRAM = 50
+# Anchors of the segments into which crowded edges are cut again.  Those of the last
+# are whole strings, so that segments are either equal or have nothing in common.
+LONGER_GRAMS = {GRAM: 150, 150: 190, 190: SPAN}
 # Edges are screened once more, by anchors almost as long as the strings: the
 # longer they are, the fewer edges are left for suffix arrays.
 FINE_GRAM = 199
-# The most edges of one anchor that one suffix array compares.
+# The most edges of one anchor that are compared by one suffix array.
 CROWD = 1_000
 
 _BLOCK = 1 << 18  # bytes hashed at once
@@ -135,27 +138,30 @@ def repeated_starts(contexts: list[bytes]) -> list[np.ndarray]:
     return [np.unique(np.array(s, np.int64)) for s in starts]
 
 
-_KEY = ["key", "text_key"]
+# Which row a piece of text is from, and where in its text it begins.
+_KEY = ["key", "text_key", "offset"]
+_KEY_TYPES = ", ".join(f"{c} long" for c in _KEY)
 
 
 def _keyed(docs: DataFrame, text: str) -> DataFrame:
     """Each row as a struct, with its text as bytes and two hashes that find it again."""
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     data = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
-    return docs.select(whole.alias("row"), data.alias("data")).withColumns({"key": F.xxhash64(F.col("row")), "text_key": F.xxhash64(F.lit(1), "data")})
+    return docs.select(whole.alias("row"), data.alias("data")).withColumns({"key": F.xxhash64(F.col("row")), "text_key": F.xxhash64(F.lit(1), "data"), "offset": F.lit(0).cast("long")})
 
 
-def repeated_ranges(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """(key, text_key, begin, end) of byte ranges that repeat, from texts (key, text_key, data)."""
+def repeated_ranges(texts: DataFrame, crowd: int = CROWD, gram: int = GRAM) -> DataFrame:
+    """(key, text_key, begin, end) of byte ranges that repeat, from pieces of texts
+    (key, text_key, offset, data) of which no two hold the same place's string."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for found in segments(batch["data"].tolist()):
+            for found in segments(batch["data"].tolist(), gram):
                 for name in _KEY:
                     found[name] = batch[name].to_numpy()[found["doc"]]
                 yield found[[*_KEY, *_SEGMENT[1:]]]
 
-    found = texts.select(*_KEY, "data").mapInPandas(cut, "key long, text_key long, begin long, last long, anchor long, content long")
+    found = texts.select(*_KEY, "data").mapInPandas(cut, f"{_KEY_TYPES}, begin long, last long, anchor long, content long")
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     found = found.withColumn("n", F.count("*").over(same)).withColumn("edge", F.min("content").over(alike) != F.max("content").over(alike))
     found = stored(found.where("n > 1 or edge").select(*_KEY, "begin", "last", "anchor", (F.col("n") > 1).alias("repeated"), "edge", "content"), "segments")
@@ -182,14 +188,14 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
             unpack = zstandard.ZstdDecompressor().decompress
             for batch in batches:
                 rows = []
-                for key, text_key, data, asked in batch.itertuples(index=False):
+                for *key, data, asked in batch.itertuples(index=False):
                     data = unpack(data)
-                    rows += [(key, text_key, a["begin"], a["anchor"], a["repeated"], data[a["begin"] : a["last"] + SPAN]) for a in asked]
+                    rows += [(*key, a["begin"], a["anchor"], a["repeated"], data[a["begin"] : a["last"] + SPAN]) for a in asked]
                 yield pd.DataFrame(rows, columns=[*_KEY, "begin", "anchor", "repeated", "context"])
 
         asked = edges.select("anchor", "one.*").groupBy(*_KEY).agg(F.collect_list(F.struct("anchor", "begin", "last", "repeated")).alias("asked"))
         contexts = small.join(asked.hint("shuffle_hash"), _KEY)
-        contexts = contexts.mapInPandas(show, "key long, text_key long, begin long, anchor long, repeated boolean, context binary")
+        contexts = contexts.mapInPandas(show, f"{_KEY_TYPES}, begin long, anchor long, repeated boolean, context binary")
         return contexts.dropDuplicates([*_KEY, "begin", "anchor"])  # equal rows have the same bytes; one of them shows the context
 
     contexts = shown(one.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
@@ -207,26 +213,15 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
         if waiting:
             yield _ranges(pd.concat(waiting))
 
-    edges = contexts.mapInPandas(compare, "key long, text_key long, begin long, end long")
+    edges = contexts.mapInPandas(compare, f"{_KEY_TYPES}, begin long, end long")
     ranges = found.where("repeated").select(*_KEY, "begin", (F.col("last") + SPAN).alias("end")).union(edges)
+    at = F.col("offset")
+    ranges = ranges.select("key", "text_key", (at + F.col("begin")).alias("begin"), (at + F.col("end")).alias("end"))
     if crowded.isEmpty():
         return ranges
-    strings = stored(shown(one.join(crowded, "anchor", "left_semi")).mapInPandas(_digests, "key long, text_key long, begin long, repeated boolean, digest binary"), "strings")
-    again = strings.groupBy("digest").count().where("count > 1")
-    counted = strings.where("not repeated").join(again, "digest", "left_semi")
-    return ranges.union(counted.select(*_KEY, "begin", (F.col("begin") + SPAN).alias("end")))
-
-
-def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each string of the contexts, as a digest."""
-    from xxhash import xxh3_128_digest
-
-    for batch in batches:
-        sizes = batch["context"].str.len() - SPAN + 1
-        strings = batch[[*_KEY, "begin", "repeated"]].loc[batch.index.repeat(sizes)]
-        strings["begin"] += np.concatenate([np.arange(n) for n in sizes]) if len(sizes) else 0
-        strings["digest"] = [xxh3_128_digest(c[k : k + SPAN]) for c, n in zip(batch["context"], sizes) for k in range(n)]
-        yield strings
+    again = shown(one.join(crowded, "anchor", "left_semi"))
+    again = again.select("key", "text_key", (at + F.col("begin")).alias("offset"), F.col("context").alias("data"))
+    return ranges.union(repeated_ranges(stored(again, "edges"), crowd, LONGER_GRAMS[gram]))
 
 
 def _ranges(contexts: pd.DataFrame) -> pd.DataFrame:
@@ -237,7 +232,7 @@ def _ranges(contexts: pd.DataFrame) -> pd.DataFrame:
             continue
         breaks = np.flatnonzero(np.diff(starts) > SPAN)
         for a, b in zip(starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]):
-            rows.append((row[0], row[1], row[2] + a, row[2] + b + SPAN))
+            rows.append((*row[:-1], row[-1] + a, row[-1] + b + SPAN))
     return pd.DataFrame(rows, columns=[*_KEY, "begin", "end"]).astype("int64")
 
 
@@ -258,7 +253,8 @@ def without_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) ->
     Equal rows repeat one another.  A text shorter than SPAN bytes, an empty or
     a null one is left as it is (null as no bytes)."""
     keyed = _keyed(docs, text)
-    ranges = repeated_ranges(keyed, crowd).groupBy(*_KEY).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    whole = _KEY[:2]
+    ranges = repeated_ranges(keyed, crowd).groupBy(*whole).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
 
     @F.arrow_udf("struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     def cut(data: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -270,7 +266,7 @@ def without_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) ->
             rows.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": len(spans)})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    return keyed.join(ranges.hint("shuffle_hash"), _KEY, "left").select("row", cut("data", "ranges").alias("cut")).select("row", "cut.*")
+    return keyed.join(ranges.hint("shuffle_hash"), whole, "left").select("row", cut("data", "ranges").alias("cut")).select("row", "cut.*")
 
 
 def as_text(kept: Column) -> Column:

@@ -53,4 +53,5 @@ def read_shards(spark, path: str, schema) -> DataFrame:
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
-    return written.join(begins, ["shard", "bucket"]).select("shard", (F.col("begin") + F.col("place")).alias("slot"), "row")
+    # One row for each bucket of BUCKET_BYTES.
+    return written.join(F.broadcast(begins), ["shard", "bucket"]).select("shard", (F.col("begin") + F.col("place")).alias("slot"), "row")

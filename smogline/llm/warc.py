@@ -40,10 +40,12 @@ def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     have, the largest of their ids; null on that page itself.  A null page is empty."""
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", payload_digest(F.col("payload")))
-    pages = pages.withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
-    first = pages.groupBy("digest").agg(F.max("page_id").alias("first"))
+    first = pages.groupBy("digest", "page_id").agg(F.count("*").alias("n")).groupBy("digest").agg(F.max("page_id").alias("first"), F.max("n").alias("most"))
     again = (F.octet_length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
-    return pages.join(first, "digest").withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
+    planned = pages.join(first, "digest").withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
+    # Only payloads that one page has twice are numbered, which shuffles them again.
+    numbered = planned.where("most > 1").withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
+    return planned.where("most = 1").withColumn("copy", F.lit(1)).unionByName(numbered).drop("most")
 
 
 def _record(headers: dict, block: bytes) -> bytes:

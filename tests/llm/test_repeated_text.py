@@ -39,9 +39,10 @@ def test_against_plain_count(spark):
     whole = say(2000)
     texts += [whole, whole, whole[:900] + "X" + whole[900:], whole[:1500] + say(5) + whole[1506:], say(700_000)]
     texts.append(texts[-1][300_000:300_500])
+    texts += [say(40) + passages[5] + say(40) for _ in range(80)]  # a passage with very many edges
     docs = spark.createDataFrame([(k % 7, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, key string")
     want = Counter((t, *p) for t, p in zip(texts, plain(texts)))
-    for crowd in (1_000, 5):  # edges compared by suffix arrays only, and mostly by digests
+    for crowd in (1_000, 2):  # edges compared by suffix arrays only, and mostly cut again
         got = Counter((x.row.text, bytes(x.kept), x.n_removed, x.n_spans) for x in without_repeats(docs, crowd=crowd).collect())
         assert got == want, [(len(t or ""), n, s) for t, _, n, s in (got - want)][:9]
     assert without_repeats(docs.where(F.lit(False))).collect() == []

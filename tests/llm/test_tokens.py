@@ -43,12 +43,15 @@ def test_ids_and_decoded_text_equal_the_library():
 def test_columns(spark):
     text_session(spark)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD + ODD)], "id long, text string")
-    ids = docs.select("id", "text", token_counts.n_tokens(F.col("text"), MODEL).alias("n"), bpe.token_ids(F.col("text"), VOCABULARY).alias("ids"))
-    rows = ids.withColumn("decoded", bpe.decoded_text(F.col("ids"), VOCABULARY)).collect()
+    ids = docs.select("id", "text", token_counts.n_tokens(F.col("text"), MODEL).alias("n"), bpe.encoded(F.col("text"), VOCABULARY).alias("encoded"))
+    found = ids.select("id", "text", "n", "encoded.ids", F.col("encoded.text").alias("decoded"), F.size("encoded.ids").alias("size"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("encode(") <= 2  # once in its node's arguments, once in its name
+    rows = found.withColumn("again", bpe.decoded_text(F.col("ids"), VOCABULARY)).collect()
     codec, counter = bpe.WordCodec(VOCABULARY), token_counts.PieceCounter(MODEL)
     assert len(rows) == 2 * len(ODD)
     for r in rows:
         assert r.ids == codec.tokenizer.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == codec.tokenizer.decode(r.ids, skip_special_tokens=False)
+        assert r.again == r.decoded
         assert r.n == len(counter.model.encode(r.text or ""))
     assert ids.limit(0).collect() == []
