@@ -56,9 +56,8 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     text_session(spark)
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    ids = docs.select("doc_id", "lang", "source", bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids").cast("long")).withColumn("decoded", bpe.decoded_text(F.col("ids"), vocabulary))
+    found = docs.select("doc_id", "lang", "source", bpe.encoded(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("encoded"))
+    return found.select("doc_id", "lang", "source", "encoded.ids", F.size("encoded.ids").cast("long").alias("n_tokens"), F.col("encoded.text").alias("decoded"))
 
 
 STAGES = [
