@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -36,6 +37,10 @@ FURNITURE_WORDS = re.compile(
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Those of them that mark what others add to a page, not a part of its layout.
+REMARKS = re.compile(r"ads?|advert.*|comments?|cookies?|consent|disqus|newsletter|notice|notification|popup|promo.*|replies|sponsor.*|subscribe", re.I)
+# Less text than this, without spaces, is no article.
+LEAST_TEXT = 40
 # A start tag of the first kind ends an open element of the second.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDERS = frozenset("ul ol dl table tbody thead tfoot select article section div body".split())
@@ -98,6 +103,34 @@ def _close(here: Node, tags: tuple[str, ...], within: frozenset) -> Node:
     return here
 
 
+def _visible_chars(root: Node, without: set[Node]) -> int:
+    """Unlinked text outside furniture elements and the given ones."""
+    chars, waiting = 0, [root]
+    for node in waiting:
+        for part in node.parts:
+            if isinstance(part, str):
+                chars += len("".join(part.split()))
+            elif part.tag not in FURNITURE and part.tag != "a" and part not in without:
+                waiting.append(part)
+    return chars
+
+
+def drop_remarks(root: Node) -> None:
+    """Take comments, adverts and notices out of the tree, however long they are,
+    unless hardly any text is left without them."""
+    nodes = _in_order(root)
+    # An element with a main heading or a single article is around the text,
+    # whatever its names say; remarks can be articles too, but of many.
+    heads, articles = Counter(), Counter()
+    for node in reversed(nodes):
+        heads[node.parent] += heads[node] + (node.tag in ("h1", "main"))
+        articles[node.parent] += articles[node] + (node.tag == "article")
+    remarks = {n for n in nodes if REMARKS.fullmatch(n.mark) and not heads[n] and articles[n] != 1}
+    if remarks and _visible_chars(root, remarks) >= LEAST_TEXT:
+        for node in {n.parent for n in remarks}:
+            node.parts = [p for p in node.parts if p not in remarks]
+
+
 def drop_furniture(root: Node) -> None:
     """Take marked elements out of the tree, except those around the main text.
 
@@ -219,6 +252,7 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     root = parse(source)
+    drop_remarks(root)
     drop_furniture(root)
     return " ".join(b for node in main_nodes(root) for b in blocks(node))
 

@@ -8,6 +8,7 @@ from smogline.llm.html_text import extracted, main_text
 
 LONG = "A sentence of the article that is long enough to be told from a menu, and then some more words. " * 3
 PLAIN = " ".join(LONG.split())
+SHORT = "The bridge is open again. Trains run from Monday."
 
 PAGES = {
     "furniture": (
@@ -36,6 +37,11 @@ PAGES = {
     ),
     "text in several widgets": (f"<div><div class='text widget'><p>{LONG}</p></div><div class='text widget'><p>{LONG}</p></div></div>", f"{PLAIN} {PLAIN}"),
     "comments longer than the article": (f"<article><p>{LONG}</p></article><div class=comments>{f'<div class=comment><p>{LONG}</p></div>' * 9}</div>", PLAIN),
+    "short article, many remarks": (
+        f"<body><div id=post><p>{SHORT}</p></div><div id=comments>{('<div><p>' + SHORT + ' I agree.</p></div>') * 6}</div></body>", SHORT),
+    "short article, many marked remarks": (
+        f"<article><h1>News</h1><p>{SHORT}</p></article><section class=comments>{('<article class=comment><p>' + LONG + '</p></article>') * 6}</section>", f"News {SHORT}"),
+    "wrapper named after comments": (f"<div class='page comments-open'><h1>News</h1><p>{LONG}</p><p class=notice>{LONG}</p></div><p>All rights reserved by the publisher of this page.</p>", f"News {PLAIN}"),
     "furniture without end tags": (f"<head><title>T</title><body><div><p class=ad>Buy<p>{LONG}</p></div><div><ul><li class=share>Share<li>one</ul><p>{LONG}</p></div>", f"{PLAIN} one {PLAIN}"),
     "nothing": ("<html><body></body></html>", ""),
     "only a menu": ("<nav>menu</nav>", ""),
