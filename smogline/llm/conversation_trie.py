@@ -44,7 +44,8 @@ def _beginnings(turns: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
     )
     order = ["turn", "a", "b"]
-    dealt = slim.repartitionByRange("conv_id", *order).withColumn("block", F.spark_partition_id())
+    # Ranges are found from a sample, which reads the rows once more.
+    dealt = stored(slim, "slim-turns").repartitionByRange("conv_id", *order).withColumn("block", F.spark_partition_id())
     dealt = stored(dealt, "turns")
     local = Window.partitionBy("conv_id", "block").orderBy(*order)
     here = ["conv_id", "block"]
