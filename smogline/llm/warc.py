@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smogline.llm.common import stored
+
 SEGMENT_BYTES = 32_768
 CHUNK_BYTES = 8_192
 RECORDS_PER_FILE = 2_000
@@ -41,8 +43,11 @@ def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", payload_digest(F.col("payload")))
     first = pages.groupBy("digest", "page_id").agg(F.count("*").alias("n")).groupBy("digest").agg(F.max("page_id").alias("first"), F.max("n").alias("most"))
+    first = stored(first, "payloads")
     again = (F.octet_length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     planned = pages.join(first, "digest").withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
+    if first.where("most > 1").isEmpty():
+        return planned.withColumn("copy", F.lit(1)).drop("most")
     # Only payloads that one page has twice are numbered, which shuffles them again.
     numbered = planned.where("most > 1").withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
     return planned.where("most = 1").withColumn("copy", F.lit(1)).unionByName(numbered).drop("most")
