@@ -45,7 +45,8 @@ def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     first = pages.groupBy("digest", "page_id").agg(F.count("*").alias("n")).groupBy("digest").agg(F.max("page_id").alias("first"), F.max("n").alias("most"))
     first = stored(first, "payloads")
     again = (F.octet_length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
-    planned = pages.join(first, "digest").withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
+    # A merge join at every size: its cost then grows with the pages.
+    planned = pages.join(first.hint("merge"), "digest").withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
     if first.where("most > 1").isEmpty():
         return planned.withColumn("copy", F.lit(1)).drop("most")
     # Only payloads that one page has twice are numbered, which shuffles them again.
