@@ -25,8 +25,9 @@ from smogline.llm.common import common_token
 
 LEAF_CHARS = 4_096
 WINDOW_CHARS = 32
-# Memory for the distinct words that a task has seen; beyond it, it forgets them and goes on.
-WORD_MEMORY_BYTES = 64 << 20
+WORDS_AT_ONCE = 500
+# Memory for the distinct words that a worker has seen; beyond it, it forgets them and goes on.
+WORD_MEMORY_BYTES = 48 << 20
 # What a remembered word takes besides its text: its entry, number and ids.
 _ENTRY_BYTES = 150
 
@@ -68,16 +69,24 @@ class WordCodec:
         return ids, np.concatenate([[0], ends[after - 1]]) if len(texts) else np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        short = [w if len(w) <= self.leaf else "" for w in words]
-        found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch(short, add_special_tokens=False)]
-        for k, w in enumerate(words):
-            if len(w) > self.leaf:
-                found[k] = self.encode_by_halves(w)[0].astype(np.int32)
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(f) for f in found])])
-        self.flat = np.concatenate([self.flat, *found])
+        """Remember the ids of new words.  Short ones are encoded many at a time,
+        with spaces between them, and their tokens dealt out by position."""
+        short = [w for w in words if w and len(w) <= self.leaf]
+        flat, lengths = [], []
+        groups = [short[k : k + WORDS_AT_ONCE] for k in range(0, len(short), WORDS_AT_ONCE)]
+        for group, e in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
+            begins = np.fromiter((o[0] for o in e.offsets), np.int64, len(e.ids))
+            flat.append(np.array(e.ids, np.int32))
+            lengths.append(np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(group)))
+        others = [w for w in words if not w or len(w) > self.leaf]
+        for w in others:
+            flat.append(self.encode_by_halves(w)[0].astype(np.int32) if w else np.zeros(0, np.int32))
+            lengths.append([len(flat[-1])])
+        if words:
+            self.number.update(zip([*short, *others], range(len(self.number), len(self.number) + len(words))))
+            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.concatenate(lengths))])
+            self.flat = np.concatenate([self.flat, *flat])
 
     def encode_by_halves(self, text: str) -> tuple:
         """(ids, starts, ends) of a text without a place to split."""
@@ -135,18 +144,15 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
     that they decode to, special tokens included.  A null text has no ids.
 
     Both come from one call, as Spark would encode once more for every column that
-    is derived from ids.  What a task remembers goes when it ends."""
+    is derived from ids."""
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(tokenizer_file)
-        try:
-            for texts in batches:
-                ids, begins = codec.encode(texts.to_pylist())
-                ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.StructArray.from_arrays([ids, codec.decode(ids).cast(pa.string())], ["ids", "text"])
-        finally:
-            codec.forget()
+        for texts in batches:
+            ids, begins = codec.encode(texts.to_pylist())
+            ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids).cast(pa.string())], ["ids", "text"])
 
     return encode(text)
 
