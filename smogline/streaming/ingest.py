@@ -72,7 +72,7 @@ def start_ingest(
     checkpoint_root: str,
     refresh_marts: bool = False,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1_000,
 ) -> list[StreamingQuery]:
     """Start one stream per landed table in ``sources`` (name -> folder of
     arriving parquet files).  ``available_now`` processes what has arrived
