@@ -2,7 +2,7 @@
 tokenizer file says.
 
 White space separates words for this kind of tokenizer, so each distinct word
-is encoded once per worker.  Text that nothing splits (a word of thousands of
+is encoded once per task.  Text that nothing splits (a word of thousands of
 characters) is encoded by halves: the halves of a text are encoded side by
 side, then a window around their join is encoded and grown until it shares a
 token with either half; the text's encoding is the left half up to the first
@@ -21,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smogline.llm.common import common_token
+from smogline.llm.common import common_token, return_memory
 
 LEAF_CHARS = 4_096
 WINDOW_CHARS = 32
 WORDS_AT_ONCE = 500
-# Memory for the distinct words that a worker has seen; beyond it, it forgets them and goes on.
+# Memory for the distinct words that a task has seen; beyond it, it forgets them and goes on.
 WORD_MEMORY_BYTES = 48 << 20
 # What a remembered word takes besides its text: its entry, number and ids.
 _ENTRY_BYTES = 150
@@ -146,14 +146,18 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
     Both come from one call, as Spark would encode once more for every column that
     is derived from ids."""
 
-    @F.arrow_udf("struct<ids: array<int>, text: string>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer_file)
+    def found(codec: WordCodec, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             ids, begins = codec.encode(texts.to_pylist())
             ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.StructArray.from_arrays([ids, codec.decode(ids).cast(pa.string())], ["ids", "text"])
 
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The codec lives as long as the task: idle workers would keep one each.
+        yield from found(WordCodec(tokenizer_file), batches)
+        return_memory()
+
     return encode(text)
 
 

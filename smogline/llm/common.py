@@ -3,10 +3,12 @@ results, and agreement between two token streams of the same text."""
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def return_memory() -> None:
+    """Python workers outlive their tasks.  What a task has freed goes back to the
+    system here, where the C library can do so, instead of staying with the worker."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def in_pieces(texts: list[str], chars: int = 1 << 19) -> Iterator[tuple[list[int], list[str]]]:
     """The texts in portions of about ``chars`` characters, longer ones cut into
     several pieces; each portion with the index of the text that a piece is from."""
