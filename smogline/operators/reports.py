@@ -76,6 +76,33 @@ def forecast_skill_by_lead(forecasts: DataFrame, daily: DataFrame, as_of: str) -
     )
 
 
+def forecast_accuracy(forecasts: DataFrame, daily: DataFrame, as_of: str) -> DataFrame:
+    """Stored PM2.5 forecasts of past days beside what was observed.  Forecasts are
+    on the AQI scale, so the observed concentration is converted before the two are
+    compared; a positive error means that the forecast was too high."""
+    past = forecasts.where((F.col("pollutant") == "pm25") & (F.col("forecast_day") < F.to_date(F.lit(as_of).cast("timestamp"))))
+    past = past.select("city", F.trim("city").alias("name"), "forecast_day", F.col("avg").alias("forecast_avg"))
+    seen = daily.select(F.col("city").alias("name"), F.col("reading_date").alias("forecast_day"), "avg_pm25")
+    observed = aqi_rules.pm25_to_aqi(F.col("avg_pm25"))
+    return past.join(seen, ["name", "forecast_day"]).select(
+        "city", "forecast_day", "forecast_avg", "avg_pm25", observed.alias("observed_aqi"),
+        (F.col("forecast_avg") - observed).cast("decimal(13,2)").alias("error"),
+    )
+
+
+def city_pollutant_trend(unified: DataFrame) -> DataFrame:
+    """Daily mean of each of six pollutants per city and its mean over seven rows.
+    A day without values of a pollutant keeps its row and its place in the seven."""
+    places = {"pm25": 2, "pm10": 2, "no2": 2, "o3": 2, "co": 4, "so2": 2}
+    key = ["city", "reading_date"]
+    daily = unified.groupBy(*key).agg(*[numeric.exact_mean(F.col(c), k, "decimal(14,4)").alias(c) for c, k in places.items()])
+    long = daily.unpivot(key, list(places), "pollutant", "daily_avg")
+    week = Window.partitionBy("city", "pollutant").orderBy("reading_date").rowsBetween(-6, 0)
+    mean = numeric.exact_quotient(F.sum("daily_avg").over(week), F.count("daily_avg").over(week))
+    rounded = F.when(F.col("pollutant") == "co", F.round(mean, 4)).otherwise(F.round(mean, 2))
+    return long.select("*", rounded.cast("decimal(14,4)").alias("rolling_7d_avg"))
+
+
 def station_health(payloads: DataFrame, boxes: DataFrame, batch: DataFrame) -> DataFrame:
     """Per first-provider station, how many polls failed or gave no AQI.
 
@@ -103,7 +130,7 @@ def station_health(payloads: DataFrame, boxes: DataFrame, batch: DataFrame) -> D
     )
 
 
-def _distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Great-circle distance by the haversine formula."""
     lat_a, lon_a, lat_b, lon_b = (F.radians(c) for c in (lat_a, lon_a, lat_b, lon_b))
     h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
@@ -141,7 +168,7 @@ def nearest_places(places: DataFrame, targets: DataFrame) -> DataFrame:
     level = F.least(F.min("level") + 1, F.lit(top))
     search = around.join(occupied.groupBy("lat", "lon").agg(level.alias("level")), ["lat", "lon", "level"])
     pairs = search.join(targets.select(*cell, "id", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon")), cell)
-    distance = _distance_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
+    distance = distance_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
     # Equal distances may differ in their last digits.
     best = pairs.groupBy("lat", "lon").agg(F.min(F.struct(F.round(distance, 7).alias("rounded"), "id", distance.alias("distance_km"))).alias("best"))
     return best.select("lat", "lon", "best.id", "best.distance_km")

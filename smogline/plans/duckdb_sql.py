@@ -782,3 +782,75 @@ LEFT JOIN hours o ON o.data_source = 'openaq' AND o.id = location_id
 LEFT JOIN hours w ON w.data_source = 'waqi' AND w.id = station_id AND w.reading_date = o.reading_date AND w.reading_hour = o.reading_hour
 GROUP BY location_id, station_id
 """
+
+FORECAST_ACCURACY_SQL = f"""
+WITH pairs AS (
+  SELECT f.city, f.forecast_day, f.avg, d.avg_pm25, {PM25_TO_AQI.format(x='CAST(d.avg_pm25 AS DOUBLE)')} AS seen
+  FROM ({RAW_FORECASTS_SQL}) f JOIN ({CITY_DAILY_SQL}) d ON d.city = trim(f.city, ' ') AND d.reading_date = f.forecast_day
+  WHERE f.pollutant = 'pm25' AND f.forecast_day < {TODAY}
+)
+SELECT *, avg - seen FROM pairs
+"""
+
+_TREND = " UNION ALL ".join(
+    f"SELECT city, reading_date, '{c}' AS pollutant, {_mean(c, k, k, 'DECIMAL(14,4)')} AS daily FROM readings GROUP BY city, reading_date"
+    for c, k in {"pm25": 2, "pm10": 2, "no2": 2, "o3": 2, "co": 4, "so2": 2}.items()
+)
+_WEEK = " OVER (PARTITION BY city, pollutant ORDER BY reading_date ROWS 6 PRECEDING)"
+CITY_POLLUTANT_TREND_SQL = f"""
+WITH readings AS ({UNION_READINGS_SQL}), daily AS ({_TREND})
+SELECT *, CASE WHEN pollutant = 'co' THEN {_mean('daily', 4, 4, 'DECIMAL(14,4)', _WEEK)} ELSE {_mean('daily', 4, 2, 'DECIMAL(14,4)', _WEEK)} END
+FROM daily
+"""
+
+# Every site is compared with every box.
+UNIFY_CITY_NAMES_SQL = f"""
+WITH readings AS (SELECT *, lower(city) AS g FROM ({UNION_READINGS_SQL}) r), sites AS (
+  SELECT g, data_source, station_id,
+         arg_max({{'lat': latitude, 'lon': longitude}}, reading_timestamp) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)) AS at
+  FROM readings GROUP BY ALL
+), named AS (SELECT lower(city) AS g, min(city) AS city FROM city_bounds GROUP BY ALL), held AS (
+  SELECT g, b.city, count(*) AS n FROM sites s JOIN city_bounds b
+    ON s.at.lat BETWEEN {_dec('b.lat_min', 'DECIMAL(20,10)')} - 0.1 AND {_dec('b.lat_max', 'DECIMAL(20,10)')} + 0.1
+   AND s.at.lon BETWEEN {_dec('b.lon_min', 'DECIMAL(20,10)')} - 0.1 AND {_dec('b.lon_max', 'DECIMAL(20,10)')} + 0.1
+  GROUP BY ALL
+), placed AS (SELECT g, first(city ORDER BY n DESC, city) AS city FROM held GROUP BY g),
+spelled AS (SELECT g, first(city ORDER BY n DESC, city) AS city FROM (SELECT g, city, count(*) AS n FROM readings GROUP BY ALL) t GROUP BY g)
+SELECT DISTINCT r.city, coalesce(n.city, p.city, s.city),
+       CASE WHEN n.city IS NOT NULL THEN 'name' WHEN p.city IS NOT NULL THEN 'place' ELSE 'spelling' END,
+       (SELECT count(*) FROM sites x WHERE x.g = r.g)
+FROM readings r JOIN spelled s USING (g) LEFT JOIN placed p USING (g) LEFT JOIN named n USING (g)
+"""
+
+# Every map point is compared with every site.
+AIR_MAP_SQL = f"""
+WITH readings AS ({UNION_READINGS_SQL}), sites AS (
+  SELECT data_source, station_id, arg_max({{'lat': latitude::DOUBLE, 'lon': longitude::DOUBLE}}, reading_timestamp) AS at
+  FROM readings WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0) GROUP BY ALL
+), points AS (
+  SELECT DISTINCT CAST(y.range * 0.1 AS DECIMAL(3,1)) AS lat, CAST(x.range * 0.1 AS DECIMAL(4,1)) AS lon
+  FROM range(-900, 901) y, range(-1800, 1801) x, city_bounds b
+  WHERE y.range BETWEEN 10 * {_dec('lat_min', 'DECIMAL(20,10)')} AND 10 * {_dec('lat_max', 'DECIMAL(20,10)')}
+    AND x.range BETWEEN 10 * {_dec('lon_min', 'DECIMAL(20,10)')} AND 10 * {_dec('lon_max', 'DECIMAL(20,10)')}
+), pairs AS (
+  SELECT p.lat, p.lon, s.data_source, s.station_id,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(s.at.lat - p.lat::DOUBLE) / 2), 2)
+           + cos(radians(p.lat::DOUBLE)) * cos(radians(s.at.lat)) * pow(sin(radians(s.at.lon - p.lon::DOUBLE) / 2), 2)))) AS km
+  FROM points p, sites s
+), days AS (SELECT data_source, station_id, reading_date, avg(aqi) AS aqi FROM readings GROUP BY ALL)
+SELECT lat, lon, reading_date, sum(aqi / pow(greatest(km, 1), 2)) / sum(1 / pow(greatest(km, 1), 2)), count(*)
+FROM pairs JOIN days USING (data_source, station_id) WHERE km <= 25 GROUP BY lat, lon, reading_date
+"""
+
+# A reading is current if none of its site that came before it is as new.
+UNHEALTHY_ALERTS_SQL = f"""
+WITH arrived AS (
+  SELECT *, max(reading_timestamp) OVER (PARTITION BY data_source, station_id ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM ({UNION_READINGS_SQL}) r
+), present AS (
+  SELECT *, lag(aqi) OVER (PARTITION BY data_source, station_id ORDER BY reading_id) AS previous_aqi
+  FROM arrived WHERE newest IS NULL OR reading_timestamp > newest
+)
+SELECT data_source, station_id, reading_timestamp, city, aqi, previous_aqi
+FROM present WHERE aqi > 150 AND (previous_aqi IS NULL OR previous_aqi <= 150)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smogline import DEFAULT_AS_OF
 from smogline.functions import aqi as aqi_rules
-from smogline.operators import ingest, loading, models, quality, reports, serving, staging
+from smogline.operators import ingest, loading, models, places, quality, reports, serving, staging
 from smogline.plans import dashboard
 from smogline.plans import warehouse as w
 from smogline.schemas import RAW_SCHEMAS
@@ -340,6 +340,26 @@ def provider_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.provider_calibration(union_readings(spark, tables_dir))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stored PM2.5 forecasts of past days against what was observed."""
+    return reports.forecast_accuracy(raw_forecasts(spark, tables_dir, as_of), daily_rows(spark, tables_dir), as_of)
+
+
+def city_pollutant_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and seven-row means of six pollutants per city, one row per pollutant."""
+    return reports.city_pollutant_trend(union_readings(spark, tables_dir))
+
+
+def unify_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which city each spelling in the readings stands for."""
+    return places.unify_city_names(union_readings(spark, tables_dir), _landed(spark, tables_dir, "city_bounds"))
+
+
+def air_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily AQI on a grid over every city, estimated from the stations nearby."""
+    return places.air_map(union_readings(spark, tables_dir), _landed(spark, tables_dir, "city_bounds"))
+
+
 # Quality ------------------------------------------------------------------
 
 def validate_waqi(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

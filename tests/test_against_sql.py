@@ -77,6 +77,10 @@ CASES = {
     "forecast_skill_by_lead": sql.FORECAST_SKILL_BY_LEAD_SQL,
     "station_health": sql.STATION_HEALTH_SQL,
     "provider_calibration": sql.PROVIDER_CALIBRATION_SQL,
+    "forecast_accuracy": sql.FORECAST_ACCURACY_SQL,
+    "city_pollutant_trend": sql.CITY_POLLUTANT_TREND_SQL,
+    "unify_city_names": sql.UNIFY_CITY_NAMES_SQL,
+    "air_map": sql.AIR_MAP_SQL,
 }
 
 
