@@ -9,7 +9,8 @@ candidate.  A candidate counts if the document holds at least ``CONTAINMENT``
 of the item's distinct shingles.
 
 Words are runs of letters and digits, in lower case.  An item of fewer words
-than a shingle says too little to be found.
+than a shingle is one shingle as a whole: a document holds it or does not.  An
+item without a word is never found.
 """
 
 from __future__ import annotations
@@ -74,17 +75,19 @@ class _Words:
         word = (total[end - 1] - total[begin - 1]) * self.down[begin]
         return (word ^ word >> np.uint64(29)) * _ODD
 
-    def shingles(self, text: str) -> np.ndarray:
-        parts = [self.words(p) for p in _portions(text)]
-        word = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-        n = len(word) - SHINGLE_WORDS + 1
-        if n <= 0:
-            return np.zeros(0, np.uint64)
-        found = np.zeros(n, np.uint64)
-        for k in range(SHINGLE_WORDS):
-            found = (found ^ word[k : k + n]) * _MIX[k]
-            found ^= found >> np.uint64(31)
-        return found
+    def all_words(self, text: str | None) -> np.ndarray:
+        parts = [self.words(p) for p in _portions(text or "")]
+        return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def _shingles(word: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """One hash for every ``size`` words in a row."""
+    n = max(0, len(word) - size + 1)
+    found = np.zeros(n, np.uint64)
+    for k in range(size):
+        found = (found ^ word[k : k + n]) * _MIX[k]
+        found ^= found >> np.uint64(31)
+    return found
 
 
 def _least(shingles: np.ndarray, begins: np.ndarray, mix: np.ndarray) -> np.ndarray:
@@ -103,10 +106,17 @@ def _pairwise(values: np.ndarray, step: int) -> np.ndarray:
 class ItemSearch:
     """The items of one block, partitioned by size."""
 
-    def __init__(self, items: list[tuple], containment: float = CONTAINMENT):
+    def __init__(self, items: list[tuple], containment: float = CONTAINMENT, min_words: int = 1):
         self.containment = containment
         self.hashing = _Words()
-        self.items = [(item, np.unique(self.hashing.shingles(text or ""))) for item, text in items]
+        words = [self.hashing.all_words(text) for _, text in items]
+        self.items = [(item, np.unique(_shingles(w))) for (item, _), w in zip(items, words)]
+        # Items of fewer words than a shingle: their one hash and position, by number of words.
+        self.short = {}
+        for size in range(max(1, min_words), SHINGLE_WORDS):
+            members = [m for m, w in enumerate(words) if len(w) == size]
+            if members:
+                self.short[size] = np.concatenate([_shingles(words[m], size) for m in members]), np.array(members)
         self.partitions: dict[int, tuple] = {}
         sizes = np.array([len(s) for _, s in self.items])
         for power in sorted({int(n).bit_length() - 1 for n in sizes if n}):
@@ -120,8 +130,13 @@ class ItemSearch:
             self.partitions[power] = np.take_along_axis(values, order, 0), members[order], seen
 
     def find(self, text: str | None) -> list[tuple]:
-        """(item, containment) for each item that the text holds, by position in the block."""
-        shingles = self.hashing.shingles(text or "")
+        """(item, containment) for each item that the text holds, short ones first,
+        then by position in the block."""
+        words = self.hashing.all_words(text)
+        whole = [members[np.isin(known, _shingles(words, size))] for size, (known, members) in self.short.items()]
+        return [(self.items[m][0], 1.0) for found in whole for m in found] + self._find_long(_shingles(words))
+
+    def _find_long(self, shingles: np.ndarray) -> list[tuple]:
         if not len(shingles) or not self.partitions:
             return []
         candidates: set[int] = set()
@@ -162,9 +177,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()]
 
 
-def held_items(text: Column, benchmark: DataFrame, containment: float = CONTAINMENT) -> Column:
+def held_items(text: Column, benchmark: DataFrame, containment: float = CONTAINMENT, min_words: int = 1) -> Column:
     """array(struct(item_id, containment)) of the benchmark items (item_id,
-    text) that each text holds; empty for a null text."""
+    text) that each text holds; empty for a null text.  Items of fewer than
+    ``min_words`` words (at most ``SHINGLE_WORDS``) are left out."""
 
     def search(items: list[tuple]) -> Column:
         holder: list[ItemSearch] = []
@@ -172,7 +188,7 @@ def held_items(text: Column, benchmark: DataFrame, containment: float = CONTAINM
         @F.arrow_udf("array<struct<item_id: bigint, containment: double>>")
         def found(texts: pa.Array) -> pa.Array:
             if not holder:
-                holder.append(ItemSearch(items, containment))
+                holder.append(ItemSearch(items, containment, min_words))
             rows = [[{"item_id": i, "containment": c} for i, c in holder[0].find(t)] for t in texts.to_pylist()]
             return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])))
 
