@@ -48,9 +48,10 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark.  Items of fewer words than a
+    shingle are everyday phrases; documents that use them stay."""
     items = only(read_table(spark, tables_dir, "benchmark"), item_id="item_id", text="text")
-    return docs.where(F.size(decontamination.held_items(F.col("text"), items)) == 0)
+    return docs.where(F.size(decontamination.held_items(F.col("text"), items, min_words=decontamination.SHINGLE_WORDS)) == 0)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
