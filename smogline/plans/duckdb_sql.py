@@ -792,6 +792,30 @@ WITH pairs AS (
 SELECT *, avg - seen FROM pairs
 """
 
+# Every day is compared with all earlier ones of its city, every fit with all earlier days.
+PREDICT_CITY_AQI_SQL = f"""
+WITH known AS (
+  SELECT city, reading_date AS day, avg_aqi AS aqi, CAST(avg_aqi AS DOUBLE) AS y FROM ({CITY_DAILY_SQL}) c WHERE reading_date < {TODAY}
+), asked AS (
+  SELECT city, day, aqi, CAST(k AS INT) AS ahead FROM known, range(1, 4) r(k)
+  UNION ALL
+  SELECT DISTINCT city, {TODAY} + CAST(k AS INT) - 1, CAST(NULL AS DECIMAL(10,1)), CAST(k AS INT) FROM known, range(1, 4) r(k)
+), seen AS (
+  SELECT a.city, a.day, a.aqi, a.ahead, arg_max(k.aqi, k.day) AS naive, avg(k.y) AS usual, avg(k.y) FILTER (k.day >= a.day - a.ahead - 6) AS week
+  FROM asked a JOIN known k ON k.city = a.city AND k.day <= a.day - a.ahead GROUP BY ALL
+), moves AS (
+  SELECT *, CAST(naive AS DOUBLE) AS n, coalesce(week, n) - n AS w, usual - n AS u, CAST(aqi AS DOUBLE) - n AS c FROM seen
+), fits AS (
+  SELECT p.ahead, p.day, 1 + coalesce(sum(w * w), 0) AS ww, coalesce(sum(w * u), 0) AS wu, 1 + coalesce(sum(u * u), 0) AS uu,
+         coalesce(sum(w * c), 0) AS wc, coalesce(sum(u * c), 0) AS uc
+  FROM (SELECT DISTINCT ahead, day FROM moves) p LEFT JOIN moves m ON m.ahead = p.ahead AND m.day < p.day AND m.c IS NOT NULL GROUP BY ALL
+)
+SELECT city, day, CASE WHEN day < {TODAY} THEN 'backtest' ELSE 'forecast' END,
+       round(greatest(0, least(500, n + (w * (wc * uu - uc * wu) + u * (uc * ww - wc * wu)) / (ww * uu - wu * wu))), 4), naive, aqi
+FROM moves JOIN fits USING (ahead, day)
+WHERE day >= {TODAY} OR (ahead = 1 AND day >= {TODAY} - 31)
+"""
+
 _TREND = " UNION ALL ".join(
     f"SELECT city, reading_date, '{c}' AS pollutant, {_mean(c, k, k, 'DECIMAL(14,4)')} AS daily FROM readings GROUP BY city, reading_date"
     for c, k in {"pm25": 2, "pm10": 2, "no2": 2, "o3": 2, "co": 4, "so2": 2}.items()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smogline import DEFAULT_AS_OF
 from smogline.functions import aqi as aqi_rules
-from smogline.operators import ingest, loading, models, places, quality, reports, serving, staging
+from smogline.operators import ingest, loading, models, places, prediction, quality, reports, serving, staging
 from smogline.plans import dashboard
 from smogline.plans import warehouse as w
 from smogline.schemas import RAW_SCHEMAS
@@ -345,6 +345,11 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return reports.forecast_accuracy(raw_forecasts(spark, tables_dir, as_of), daily_rows(spark, tables_dir), as_of)
 
 
+def predict_city_aqi(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each city's AQI today and on the next two days, and what such predictions were worth."""
+    return prediction.predict_city_aqi(daily_rows(spark, tables_dir), as_of)
+
+
 def city_pollutant_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and seven-row means of six pollutants per city, one row per pollutant."""
     return reports.city_pollutant_trend(union_readings(spark, tables_dir))

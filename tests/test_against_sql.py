@@ -78,6 +78,7 @@ CASES = {
     "station_health": sql.STATION_HEALTH_SQL,
     "provider_calibration": sql.PROVIDER_CALIBRATION_SQL,
     "forecast_accuracy": sql.FORECAST_ACCURACY_SQL,
+    "predict_city_aqi": sql.PREDICT_CITY_AQI_SQL,
     "city_pollutant_trend": sql.CITY_POLLUTANT_TREND_SQL,
     "unify_city_names": sql.UNIFY_CITY_NAMES_SQL,
     "air_map": sql.AIR_MAP_SQL,
