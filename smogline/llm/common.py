@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import ctypes
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,16 @@ def return_memory() -> None:
         trim(0)
 
 
+def frugal(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same work over a task's batches, with its memory returned in the end."""
+
+    def task(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        return_memory()
+
+    return task
+
+
 def in_pieces(texts: list[str], chars: int = 1 << 19) -> Iterator[tuple[list[int], list[str]]]:
     """The texts in portions of about ``chars`` characters, longer ones cut into
     several pieces; each portion with the index of the text that a piece is from."""

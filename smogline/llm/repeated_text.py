@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogline.llm.common import stored
+from smogline.llm.common import frugal, return_memory, stored
 from smogline.llm.suffix_array import suffix_array
 
 SPAN = 200
@@ -161,7 +161,7 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD, gram: int = GRAM) -> D
                     found[name] = batch[name].to_numpy()[found["doc"]]
                 yield found[[*_KEY, *_SEGMENT[1:]]]
 
-    found = texts.select(*_KEY, "data").mapInPandas(cut, f"{_KEY_TYPES}, begin long, last long, anchor long, content long")
+    found = texts.select(*_KEY, "data").mapInPandas(frugal(cut), f"{_KEY_TYPES}, begin long, last long, anchor long, content long")
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     found = found.withColumn("n", F.count("*").over(same)).withColumn("edge", F.min("content").over(alike) != F.max("content").over(alike))
     found = stored(found.where("n > 1 or edge").select(*_KEY, "begin", "last", "anchor", (F.col("n") > 1).alias("repeated"), "edge", "content"), "segments")
@@ -171,11 +171,13 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD, gram: int = GRAM) -> D
     crowded = one.groupBy("anchor").count().where(F.col("count") > crowd)
 
     @F.arrow_udf("binary")
-    def packed(data: pa.Array) -> pa.Array:
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import zstandard
 
         pack = zstandard.ZstdCompressor(level=3).compress
-        return pa.array([pack(d) for d in data.to_pylist()], pa.binary())
+        for data in batches:
+            yield pa.array([pack(d) for d in data.to_pylist()], pa.binary())
+        return_memory()
 
     small = texts.select(*_KEY, packed("data").alias("data"))
 
@@ -195,7 +197,7 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD, gram: int = GRAM) -> D
 
         asked = edges.select("anchor", "one.*").groupBy(*_KEY).agg(F.collect_list(F.struct("anchor", "begin", "last", "repeated")).alias("asked"))
         contexts = small.join(asked.hint("shuffle_hash"), _KEY)
-        contexts = contexts.mapInPandas(show, f"{_KEY_TYPES}, begin long, anchor long, repeated boolean, context binary")
+        contexts = contexts.mapInPandas(frugal(show), f"{_KEY_TYPES}, begin long, anchor long, repeated boolean, context binary")
         return contexts.dropDuplicates([*_KEY, "begin", "anchor"])  # equal rows have the same bytes; one of them shows the context
 
     contexts = shown(one.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
@@ -213,7 +215,7 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD, gram: int = GRAM) -> D
         if waiting:
             yield _ranges(pd.concat(waiting))
 
-    edges = contexts.mapInPandas(compare, f"{_KEY_TYPES}, begin long, end long")
+    edges = contexts.mapInPandas(frugal(compare), f"{_KEY_TYPES}, begin long, end long")
     ranges = found.where("repeated").select(*_KEY, "begin", (F.col("last") + SPAN).alias("end")).union(edges)
     at = F.col("offset")
     ranges = ranges.select("key", "text_key", (at + F.col("begin")).alias("begin"), (at + F.col("end")).alias("end"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogline.llm.common import stored
+from smogline.llm.common import frugal, return_memory, stored
 from smogline.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -68,8 +68,10 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint's 64 bits as a long."""
 
     @F.arrow_udf("long")
-    def found(texts: pa.Array) -> pa.Array:
-        return pa.array(fingerprints(texts.to_pylist(), shingle_words).view(np.int64))
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(fingerprints(texts.to_pylist(), shingle_words).view(np.int64))
+        return_memory()
 
     return found(text)
 
@@ -145,7 +147,7 @@ def near_links(prints: DataFrame, bits: int = BITS) -> DataFrame:
         if len(open_keys):
             yield _link_runs(open_keys, open_prints, bits)
 
-    return dealt.mapInPandas(link, "a long, b long").distinct()
+    return dealt.mapInPandas(frugal(link), "a long, b long").distinct()
 
 
 def _signed(mask: int) -> int:
