@@ -88,6 +88,23 @@ def test_refresh_reads_touched_days_only(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in plan and "2026-10-03" in plan
 
 
+def test_refresh_reads_the_readings_once(spark, tmp_path, monkeypatch):
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
+    write = ingest._readings_writer(wh, "openaq_batches", refresh_marts=True)
+    write(openaq(spark, [(k, "Echo", 9.0, f"2026-10-0{k}T00:00:00Z") for k in range(1, 9)]), 0)
+    publish, read = wh.layers.publish, []
+
+    def watched(tables, replaced=None):
+        # What each table is made of: the daily rows were computed before, not from readings again.
+        read.extend(f for made_of in tables.values() for f in made_of({}).inputFiles())
+        publish(tables, replaced)
+
+    monkeypatch.setattr(wh.layers, "publish", watched)
+    write(openaq(spark, [(9, "Echo", 300.0, "2026-10-03T06:00:00Z")]), 1)
+    assert read and not [f for f in read if "/raw/" in f]
+    assert wh.table(warehouse.DAILY).where("reading_count = 2").count() == 1
+
+
 def test_forecasts_survive_a_stopped_upsert(spark, tmp_path, stops):
     wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
     base = {"poll_id": 1, "city": "Echo", "pollutant": "o3", "fetched_at": AT}
