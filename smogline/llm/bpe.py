@@ -11,6 +11,7 @@ shared token, the window between them and the right half from the second.
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,8 @@ from smogline.llm.common import common_token, return_memory
 LEAF_CHARS = 4_096
 WINDOW_CHARS = 32
 WORDS_AT_ONCE = 500
+# Words and encodings of this many texts are in memory at once, besides the remembered words.
+TEXTS_AT_ONCE = 50
 # Memory for the distinct words that a task has seen; beyond it, it forgets them and goes on.
 WORD_MEMORY_BYTES = 48 << 20
 # What a remembered word takes besides its text: its entry, number and ids.
@@ -146,14 +149,19 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
     Both come from one call, as Spark would encode once more for every column that
     is derived from ids."""
 
+    def few(codec: WordCodec, texts: pa.Array) -> pa.Array:
+        ids, begins = codec.encode(texts.to_pylist())
+        ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.StructArray.from_arrays([ids, codec.decode(ids).cast(pa.string())], ["ids", "text"])
+
     def found(codec: WordCodec, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids, begins = codec.encode(texts.to_pylist())
-            ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.StructArray.from_arrays([ids, codec.decode(ids).cast(pa.string())], ["ids", "text"])
+            yield pa.concat_arrays([few(codec, texts.slice(k, TEXTS_AT_ONCE)) for k in range(0, len(texts) or 1, TEXTS_AT_ONCE)])
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core; more threads would each keep memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # The codec lives as long as the task: idle workers would keep one each.
         yield from found(WordCodec(tokenizer_file), batches)
         return_memory()
